@@ -272,7 +272,7 @@ def single_source_hop_distance(spark: SparkSession, base: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, base: str) -> DataFrame:
     """Twenty damped PageRank iterations."""
-    return traversal.pagerank(_arcs_edges(spark, base), iterations=20)
+    return traversal.pagerank(read_table(spark, base, "arcs").select("src", "dst"), iterations=20)
 
 
 def approx_distinct_sources(spark: SparkSession, base: str) -> DataFrame:
