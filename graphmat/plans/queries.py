@@ -18,6 +18,13 @@ from graphmat.plans import jobs
 from graphmat.session import scratch_path
 from graphmat.sources import sinks, text
 from graphmat.sources.tables import read_table, table_path
+from graphmat import streaming
+from graphmat.streaming import degrees as stream_degrees
+from graphmat.streaming import hourly as stream_hourly
+from graphmat.streaming import ingest as stream_ingest
+from graphmat.streaming import joins as stream_joins
+from graphmat.streaming import means as stream_means
+from graphmat.streaming.versioned import read_stream_table
 
 SEEDS = 10  # seeds of the nearest-seed partition
 MAX_DEPTH = 8  # hop limit of the nearest-seed partition
@@ -375,3 +382,70 @@ def mean_per_key_job(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "mean-out")
     jobs.mean_per_key_job(spark, table_path(base, "measures"), out)
     return jobs.read_tab_records(spark, out, T.StructType.fromDDL("key int, mean double"))
+
+
+# ------------------------------------------------------------ streaming
+#
+# Each query streams its stored table to the end (trigger ``availableNow``),
+# with progress and state in a fresh folder below the checkpoint folder, and
+# returns the published result table.
+
+
+def _streamed(spark: SparkSession, name: str):
+    root = scratch_path(spark, name)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def streaming_degree_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Out-degree distribution kept current over the streamed arc table."""
+    root, checkpoint = _streamed(spark, "stream-degrees")
+    streaming.start_out_degrees(read_stream_table(spark, base, "arcs"), root, checkpoint).awaitTermination()
+    return stream_degrees.distribution_table(spark, root).current()
+
+
+def streaming_out_degree_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Per-vertex out-degree table upserted batch by batch from the streamed arcs."""
+    root, checkpoint = _streamed(spark, "stream-upsert")
+    streaming.start_out_degrees(
+        read_stream_table(spark, base, "arcs"), root, checkpoint, distribution=False
+    ).awaitTermination()
+    return stream_degrees.degree_table(spark, root).current()
+
+
+def streaming_mean_per_key(spark: SparkSession, base: str) -> DataFrame:
+    """Mean value per key kept current over the streamed measurements."""
+    root, checkpoint = _streamed(spark, "stream-means")
+    streaming.start_key_means(read_stream_table(spark, base, "measures"), root, checkpoint).awaitTermination()
+    return stream_means.means_table(spark, root).current().select("key", "mean")
+
+
+def hourly_arc_counts_with_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """New edges per creation hour, rows landing over an hour after the window ends dropped."""
+    root, checkpoint = _streamed(spark, "stream-hourly")
+    streaming.start_hourly_counts(read_stream_table(spark, base, "arcs"), root, checkpoint).awaitTermination()
+    return stream_hourly.hourly_counts(spark, root)
+
+
+def streaming_employee_join(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed employees joined with the department table, appended to Parquet."""
+    root, checkpoint = _streamed(spark, "stream-join")
+    streaming.start_employee_join(
+        read_stream_table(spark, base, "employees"), read_table(spark, base, "departments"), root, checkpoint
+    ).awaitTermination()
+    return spark.read.parquet(root)
+
+
+def incremental_matrix_product(spark: SparkSession, base: str) -> DataFrame:
+    """M x N kept current while entries of both matrices stream in."""
+    root, checkpoint = _streamed(spark, "stream-product")
+    streaming.start_matrix_product(
+        read_stream_table(spark, base, "matrix_entries"), root, checkpoint
+    ).awaitTermination()
+    return stream_joins.product_table(spark, root).current()
+
+
+def streaming_edge_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Valid edges ingested from the streamed edge-list lines (bad lines quarantined)."""
+    root, checkpoint = _streamed(spark, "stream-ingest")
+    streaming.start_edge_ingest(read_stream_table(spark, base, "raw_lines"), root, checkpoint).awaitTermination()
+    return stream_ingest.ingest_tables(spark, root)[0].read()
