@@ -77,6 +77,11 @@ def _pairs_cols(parts: Column) -> tuple[Column, Column, Column]:
     return key.isNotNull() & value.isNotNull(), key, value
 
 
+def _keys(lines: DataFrame) -> list[str]:
+    """The columns that identify a line (file name, line number or position), passed through."""
+    return [c for c in ("file_name", "line_no", "position") if c in lines.columns]
+
+
 def _of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
     if "kind" in lines.columns:
         return lines.filter(F.col("kind").isin(*kinds))
@@ -89,8 +94,8 @@ def read_edges(lines: DataFrame) -> DataFrame:
     Fields after the second are ignored, so "5,7,9" is the edge (5, 7)."""
     return (
         _of_kind(lines, "edges")
-        .select("file_name", "line_no", fields_of(F.col("line")).alias("_p"))
-        .select("file_name", "line_no", *_with_ok(_edges_cols(F.col("_p")), ["src", "dst"]))
+        .select(*_keys(lines), fields_of(F.col("line")).alias("_p"))
+        .select(*_keys(lines), *_with_ok(_edges_cols(F.col("_p")), ["src", "dst"]))
     )
 
 
@@ -109,8 +114,8 @@ def read_adjacency(lines: DataFrame) -> DataFrame:
     seeds can be chosen by position."""
     return (
         _of_kind(lines, "adjacency")
-        .select("file_name", "line_no", fields_of(F.col("line")).alias("_p"))
-        .select("file_name", "line_no", *_with_ok(_adjacency_cols(F.col("_p")), ["id", "adjacent"]))
+        .select(*_keys(lines), fields_of(F.col("line")).alias("_p"))
+        .select(*_keys(lines), *_with_ok(_adjacency_cols(F.col("_p")), ["id", "adjacent"]))
     )
 
 
@@ -119,12 +124,11 @@ def read_matrix(lines: DataFrame) -> DataFrame:
     return (
         _of_kind(lines, "matrix_m", "matrix_n")
         .select(
-            "file_name",
-            "line_no",
+            *_keys(lines),
             F.when(F.col("kind") == "matrix_m", "M").when(F.col("kind") == "matrix_n", "N").alias("matrix"),
             fields_of(F.col("line")).alias("_p"),
         )
-        .select("file_name", "line_no", "matrix", *_with_ok(_matrix_cols(F.col("_p")), ["i", "j", "v"]))
+        .select(*_keys(lines), "matrix", *_with_ok(_matrix_cols(F.col("_p")), ["i", "j", "v"]))
     )
 
 
@@ -134,9 +138,9 @@ def read_employees(lines: DataFrame) -> DataFrame:
     Names and addresses are kept exactly as written (case, spaces, marks)."""
     return (
         _of_kind(lines, "employees")
-        .select("file_name", "line_no", fields_of(F.col("line")).alias("_p"))
+        .select(*_keys(lines), fields_of(F.col("line")).alias("_p"))
         .select(
-            "file_name", "line_no", *_with_ok(_employees_cols(F.col("_p")), ["name", "dno", "address"])
+            *_keys(lines), *_with_ok(_employees_cols(F.col("_p")), ["name", "dno", "address"])
         )
     )
 
@@ -145,8 +149,8 @@ def read_departments(lines: DataFrame) -> DataFrame:
     """``name,dno`` lines -> (file_name, line_no, ok, name, dno)."""
     return (
         _of_kind(lines, "departments")
-        .select("file_name", "line_no", fields_of(F.col("line")).alias("_p"))
-        .select("file_name", "line_no", *_with_ok(_departments_cols(F.col("_p")), ["name", "dno"]))
+        .select(*_keys(lines), fields_of(F.col("line")).alias("_p"))
+        .select(*_keys(lines), *_with_ok(_departments_cols(F.col("_p")), ["name", "dno"]))
     )
 
 
@@ -154,8 +158,8 @@ def read_pairs(lines: DataFrame) -> DataFrame:
     """``key,value`` lines -> (file_name, line_no, ok, key, value)."""
     return (
         _of_kind(lines, "pairs")
-        .select("file_name", "line_no", fields_of(F.col("line")).alias("_p"))
-        .select("file_name", "line_no", *_with_ok(_pairs_cols(F.col("_p")), ["key", "value"]))
+        .select(*_keys(lines), fields_of(F.col("line")).alias("_p"))
+        .select(*_keys(lines), *_with_ok(_pairs_cols(F.col("_p")), ["key", "value"]))
     )
 
 
