@@ -29,7 +29,7 @@ each round equals taking it over all shortest paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,8 +165,11 @@ def nearest_seed_search(
 
     def commit(depth: int, level: DataFrame) -> int:
         path = _round_path(stage, depth)
-        level.select("id", "centroid", F.col("depth").cast("int")).write.mode("overwrite").parquet(path)
-        assigned = spark.read.schema(STATE_SCHEMA).parquet(path).count()
+        rows = Observation()
+        level.select("id", "centroid", F.col("depth").cast("int")).observe(
+            rows, F.count(F.lit(1)).alias("assigned")
+        ).write.mode("overwrite").parquet(path)
+        assigned = int(rows.get["assigned"])
         spark.createDataFrame([(depth, assigned)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{stage}/rounds"
         )
