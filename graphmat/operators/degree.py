@@ -176,3 +176,18 @@ def arcs_validation_summary(arcs: DataFrame) -> DataFrame:
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
         F.col("distinct_sources").cast("bigint"),
     )
+
+
+def reciprocal_arcs(edges: DataFrame) -> DataFrame:
+    """(id, targets, reciprocated): distinct non-loop targets per source, and
+    how many of them have an edge back to the source.
+
+    Distinct pairs are matched with their reversal by a join on the whole pair,
+    so every join key is unique and a hub's pairs spread over all tasks."""
+    pairs = edges.filter(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    return (
+        pairs.join(back, ["src", "dst"], "left")
+        .groupBy(F.col("src").alias("id"))
+        .agg(F.count(F.lit(1)).alias("targets"), F.count("back").alias("reciprocated"))
+    )

@@ -267,6 +267,11 @@ def degree_distribution_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_tab_records(spark, out, T.StructType.fromDDL("degree bigint, n bigint"))
 
 
+def reciprocal_arcs(spark: SparkSession, base: str) -> DataFrame:
+    """Per source vertex: distinct targets and how many of them link back."""
+    return degree.reciprocal_arcs(_arcs_edges(spark, base))
+
+
 def weakly_connected_components(spark: SparkSession, base: str) -> DataFrame:
     """Smallest vertex id of every vertex's weak component."""
     return traversal.weakly_connected_components(read_table(spark, base, "arcs").select("src", "dst"))
