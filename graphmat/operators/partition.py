@@ -204,3 +204,25 @@ def partition_state(vertices: DataFrame, reached: DataFrame) -> DataFrame:
 def depth_histogram(state: DataFrame) -> DataFrame:
     """(depth, n): vertices per hop distance, NULL for unreached ones."""
     return state.groupBy("depth").agg(F.count(F.lit(1)).alias("n"))
+
+
+def bfs_partition(
+    edges: DataFrame,
+    seeds: DataFrame,
+    max_depth: int | None = 8,
+    vertices: DataFrame | None = None,
+    stage: str | None = None,
+) -> DataFrame:
+    """(id, centroid, depth) for every vertex of ``vertices`` (default: the
+    distinct sources) and every reached vertex; unreached ones carry NULLs."""
+    reached = nearest_seed_search(edges, seeds, max_depth, stage)
+    if vertices is None:
+        vertices = edges.select(F.col("src").alias("id"))
+    return partition_state(vertices, reached)
+
+
+def partition_sizes(
+    edges: DataFrame, seeds: DataFrame, max_depth: int | None = 8, stage: str | None = None
+) -> DataFrame:
+    """(centroid, size): vertices per seed of the nearest-seed partition, the seed included."""
+    return cluster_sizes(nearest_seed_search(edges, seeds, max_depth, stage))

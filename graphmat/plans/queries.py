@@ -100,7 +100,7 @@ def save_stage(spark: SparkSession, base: str) -> DataFrame:
 
 def sort_by_key(spark: SparkSession, base: str) -> DataFrame:
     """Matrix M with repeated coordinates summed, in ascending (i, j) order."""
-    return matrix.sum_cells(_matrix(spark, base, "M")).orderBy("i", "j")
+    return sinks.sort_by_key(matrix.sum_cells(_matrix(spark, base, "M")), "i", "j")
 
 
 # ------------------------------------------------------- first partition rounds
@@ -181,8 +181,8 @@ def partition_depth_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def partition_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Cluster sizes when the seeds are the ten smallest vertex ids."""
-    _, reached = _adjacency_search(spark, base, lambda a: partition.smallest_ids(a, SEEDS))
-    return partition.cluster_sizes(reached)
+    adj = _adjacency(spark, base)
+    return partition.partition_sizes(degree.adjacency_edges(adj), partition.smallest_ids(adj, SEEDS), MAX_DEPTH)
 
 
 def arcs_nearest_seed_partition(spark: SparkSession, base: str) -> DataFrame:

@@ -61,3 +61,9 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` in ascending order of ``keys`` (a range-partitioned global sort),
+    for writers whose output must come out sorted; order within a key is unspecified."""
+    return df.orderBy(*keys)

@@ -195,3 +195,11 @@ def test_empty_input_keeps_schema(spark):
     got = degree.degree_distribution(empty)
     assert got.count() == 0 and got.columns == ["degree", "n"]
     assert matrix.matmul(coo(spark, []), coo(spark, [])).count() == 0
+
+
+def test_bfs_partition_and_sizes_over_an_edge_list(spark):
+    chain = spark.createDataFrame([(k, k + 1) for k in range(1, 11)], "src bigint, dst bigint")
+    seeds = spark.createDataFrame([(1,)], "id bigint")
+    state = {r["id"]: (r["centroid"], r["depth"]) for r in partition.bfs_partition(chain, seeds, 8).collect()}
+    assert state[9] == (1, 8) and state[10] == (None, None) and 11 not in state
+    assert [tuple(r) for r in partition.partition_sizes(chain, seeds, 8).collect()] == [(1, 9)]
