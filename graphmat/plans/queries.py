@@ -4,7 +4,8 @@
 Each function reads the whole tables it needs with their declared schemas and
 returns a lazy DataFrame.  Queries that write (text outputs, stages, round
 state) do so below the session's checkpoint folder, in a fresh location per
-call that outlives the returned DataFrame.
+call that outlives the returned DataFrame.  Streaming queries run their stream
+over the stored table to the end before they return the published result.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphmat import streaming
 from graphmat.operators import approx, degree, matrix, partition, relational, traversal
 from graphmat.plans import jobs
 from graphmat.session import scratch_path
 from graphmat.sources import sinks, text
 from graphmat.sources.tables import read_table, table_path
-from graphmat import streaming
 from graphmat.streaming import degrees as stream_degrees
 from graphmat.streaming import hourly as stream_hourly
 from graphmat.streaming import ingest as stream_ingest
