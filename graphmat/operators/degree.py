@@ -191,3 +191,19 @@ def reciprocal_arcs(edges: DataFrame) -> DataFrame:
         .groupBy(F.col("src").alias("id"))
         .agg(F.count(F.lit(1)).alias("targets"), F.count("back").alias("reciprocated"))
     )
+
+
+def daily_out_degree_change(arcs: DataFrame) -> DataFrame:
+    """(id, day, degree, change): out-degree of each source on each UTC day it
+    created edges, and the change from its previous such day (NULL on its first).
+
+    Edges are counted per (source, day) first, a partial-then-final aggregate;
+    the window then sees one row per source and active day, so even a hub
+    contributes only as many rows as it has active days."""
+    daily = (
+        arcs.filter(F.col("dst").isNotNull() & F.col("added_at").isNotNull())
+        .groupBy(F.col("src").alias("id"), utc_day(F.col("added_at")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("degree"))
+    )
+    previous = F.lag("degree").over(Window.partitionBy("id").orderBy("day"))
+    return daily.select("id", "day", "degree", (F.col("degree") - previous).alias("change"))

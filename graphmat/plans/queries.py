@@ -268,6 +268,11 @@ def degree_distribution_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_tab_records(spark, out, T.StructType.fromDDL("degree bigint, n bigint"))
 
 
+def daily_out_degree_change(spark: SparkSession, base: str) -> DataFrame:
+    """Per source and UTC day: out-degree of the edges created that day and its change."""
+    return degree.daily_out_degree_change(read_table(spark, base, "arcs"))
+
+
 def reciprocal_arcs(spark: SparkSession, base: str) -> DataFrame:
     """Per source vertex: distinct targets and how many of them link back."""
     return degree.reciprocal_arcs(_arcs_edges(spark, base))
