@@ -125,12 +125,10 @@ def _round_path(stage: str, depth: int) -> str:
 
 
 def _finished_rounds(spark: SparkSession, stage: str) -> dict[int, int]:
-    try:
-        rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{stage}/rounds").collect()
-    except Exception as exc:  # no log yet: a fresh stage
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
+    """The round log of ``stage``; an empty log is created first, so a fresh stage reads as empty."""
+    log = f"{stage}/rounds"
+    spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(log)
+    rows = spark.read.schema(_LOG_SCHEMA).parquet(log).collect()
     return {int(r["depth"]): int(r["assigned"]) for r in rows}
 
 
@@ -159,8 +157,9 @@ def nearest_seed_search(
     checkpoint folder is used."""
     spark = edges.sparkSession
     ensure_checkpointing(spark)
+    # A fresh folder has no finished rounds; only a given stage can be resumed.
+    done = {} if stage is None else _finished_rounds(spark, stage)
     stage = stage or scratch_path(spark, "nearest-seed-search")
-    done = _finished_rounds(spark, stage)
     links = None
 
     def commit(depth: int, level: DataFrame) -> int:

@@ -33,6 +33,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._committed = False  # set once a commit is known to exist
+        self._checked_empty = False  # set once the commit log was found missing
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -42,6 +44,10 @@ class VersionedTable:
 
     def latest(self, below: int | None = None) -> int | None:
         """Newest committed version, optionally only among versions < ``below``."""
+        if below is not None and below <= 0:
+            return None  # batch ids start at 0
+        if not self._committed and self._checked_empty:
+            return None
         try:
             commits = self._commits()
             if below is not None:
@@ -49,8 +55,10 @@ class VersionedTable:
             row = commits.agg(F.max("version").alias("v")).first()
         except Exception as err:  # no commit written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                self._checked_empty = True
                 return None
             raise
+        self._committed = True
         return None if row is None else row["v"]
 
     def read(self, version: int | None) -> DataFrame:
@@ -75,6 +83,7 @@ class VersionedTable:
         self.spark.createDataFrame([(batch_id,)], _COMMITS).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+        self._committed = True
 
 
 class BatchLog:
@@ -95,10 +104,11 @@ class BatchLog:
 
     def read(self, below: int | None = None) -> DataFrame:
         """All logged rows, or those of batches with an id below ``below``."""
+        if below is not None and below <= 0:
+            return self.spark.createDataFrame([], self.schema)  # batch ids start at 0
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-            rows.schema  # resolves the path now, so a missing folder raises here
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], self.schema)
