@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphmat.functions.fields import decimal_value, int32_value, int64_value, strip_one_cr
+from graphmat.functions.fields import decimal_value, fields_of, int32_value, int64_value, strip_one_cr
 from graphmat.sources import text
 
 
@@ -40,23 +40,41 @@ def text_lines(spark: SparkSession, path: str, kind: str | None = None) -> DataF
     )
 
 
-def _checked(parsed: DataFrame, bad: DataFrame, quarantine: str | None) -> DataFrame:
-    """The ``ok`` rows of ``parsed``; ``bad`` lines fail the job or go to ``quarantine``."""
+def _valid_lines(
+    lines: DataFrame, valid: Column, quarantine: str | None, parts: Column | None = None
+) -> DataFrame:
+    """(position, _p): the fields of the lines for which ``valid`` holds; the
+    other lines fail the job or go to ``quarantine``.
+
+    The grammar is checked once, in a filter; the typed columns are then plain
+    casts of fields already known to be well formed."""
     if quarantine is not None:
-        bad.select("file_name", F.col("position.row").alias("row"), "kind", "line").write.mode(
+        lines.filter(~valid).select("file_name", F.col("position.row").alias("row"), "kind", "line").write.mode(
             "errorifexists"
         ).parquet(quarantine)
-        return parsed.filter("ok").drop("ok")
-    message = F.concat(
-        F.lit("malformed line in "), F.col("file_name"), F.lit(" at row "), F.col("position.row").cast("string")
-    )
-    return parsed.filter(F.when(F.col("ok"), F.lit(True)).otherwise(F.raise_error(message))).drop("ok")
+        good = lines.filter(valid)
+    else:
+        message = F.concat(
+            F.lit("malformed line in "), F.col("file_name"), F.lit(" at row "), F.col("position.row").cast("string")
+        )
+        good = lines.filter(F.when(valid, F.lit(True)).otherwise(F.raise_error(message)))
+    return good.select("position", (fields_of(F.col("line")) if parts is None else parts).alias("_p"))
+
+
+def _grammar(kind: str) -> Column:
+    return text.line_is_valid(F.lit(kind), F.col("line"))
+
+
+def _part(k: int) -> Column:
+    return F.get(F.col("_p"), k)
 
 
 def read_edge_file(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """(src, dst) from ``src,dst`` lines; fields after the second are ignored."""
     lines = text_lines(spark, path, "edges")
-    return _checked(text.read_edges(lines), text.bad_lines(lines), quarantine).select("src", "dst")
+    return _valid_lines(lines, _grammar("edges"), quarantine).select(
+        _part(0).cast("bigint").alias("src"), _part(1).cast("bigint").alias("dst")
+    )
 
 
 def read_adjacency_file(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
@@ -64,8 +82,10 @@ def read_adjacency_file(spark: SparkSession, path: str, quarantine: str | None =
 
     A vertex may have no neighbours ("4" or "4,"); repeated neighbours are kept."""
     lines = text_lines(spark, path, "adjacency")
-    return _checked(text.read_adjacency(lines), text.bad_lines(lines), quarantine).select(
-        "id", "adjacent", "position"
+    return _valid_lines(lines, _grammar("adjacency"), quarantine).select(
+        _part(0).cast("bigint").alias("id"),
+        F.transform(text.adjacency_tail(F.col("_p")), lambda x: x.cast("bigint")).alias("adjacent"),
+        "position",
     )
 
 
@@ -73,11 +93,17 @@ def read_matrix_file(
     spark: SparkSession, path: str, name: str = "M", quarantine: str | None = None
 ) -> DataFrame:
     """(i, j, v) from ``i,j,v`` coordinate lines of one matrix."""
-    lines = text_lines(spark, path, "matrix_m" if name == "M" else "matrix_n")
-    return _checked(text.read_matrix(lines), text.bad_lines(lines), quarantine).select("i", "j", "v")
+    kind = "matrix_m" if name == "M" else "matrix_n"
+    lines = text_lines(spark, path, kind)
+    return _valid_lines(lines, _grammar(kind), quarantine).select(
+        _part(0).cast("int").cast("bigint").alias("i"),
+        _part(1).cast("int").cast("bigint").alias("j"),
+        _part(2).cast("double").alias("v"),
+    )
 
 
 def _typed(value: Column, dtype: T.DataType) -> Column:
+    """The field as ``dtype``, or NULL when it does not parse."""
     if isinstance(dtype, T.LongType):
         return int64_value(value)
     if isinstance(dtype, T.IntegerType):
@@ -104,17 +130,14 @@ def read_records(
     bigint, int, double or string."""
     lines = text_lines(spark, path)
     parts = F.split(strip_one_cr(F.col("line")), re.escape(sep), -1)
-    values = [_typed(F.get(F.col("_p"), k), f.dataType) for k, f in enumerate(schema.fields)]
-    ok = F.size("_p") >= len(schema.fields)
-    for value, f in zip(values, schema.fields):
+    valid = F.size(parts) >= len(schema.fields)
+    for k, f in enumerate(schema.fields):
         if not isinstance(f.dataType, T.StringType):
-            ok = ok & value.isNotNull()
-    parsed = lines.select("file_name", "position", "kind", "line", parts.alias("_p")).select(
-        "file_name",
-        "position",
-        "kind",
-        "line",
-        F.coalesce(ok, F.lit(False)).alias("ok"),
-        *[value.alias(f.name) for value, f in zip(values, schema.fields)],
+            valid = valid & _typed(F.get(parts, k), f.dataType).isNotNull()
+    good = _valid_lines(lines, F.coalesce(valid, F.lit(False)), quarantine, parts)
+    return good.select(
+        *[
+            (_part(k) if isinstance(f.dataType, T.StringType) else _part(k).cast(f.dataType)).alias(f.name)
+            for k, f in enumerate(schema.fields)
+        ]
     )
-    return _checked(parsed, parsed.filter(~F.col("ok")), quarantine).select(*schema.names)

@@ -32,7 +32,7 @@ def _nullify(ok: Column, value: Column) -> Column:
     return F.when(ok, value)
 
 
-def _adjacency_tail(parts: Column) -> Column:
+def adjacency_tail(parts: Column) -> Column:
     """Neighbour fields: every field after the first, ignoring one empty last field."""
     n = F.size(parts)
     drop_last = (n >= 2) & (F.element_at(parts, -1) == F.lit(""))
@@ -48,7 +48,7 @@ def _edges_cols(parts: Column) -> tuple[Column, Column, Column]:
 
 def _adjacency_cols(parts: Column) -> tuple[Column, Column, Column]:
     vid = int64_value(field(parts, 1))
-    tail = _adjacency_tail(parts)
+    tail = adjacency_tail(parts)
     values = F.transform(tail, lambda x: int64_value(x))
     ok = vid.isNotNull() & F.forall(values, lambda x: x.isNotNull())
     return ok, vid, values
