@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphmat.operators.degree import degree_distribution, edges_of
+from graphmat.operators.degree import adjacency_edges, degree_distribution, edges_of
 from graphmat.operators.matrix import matmul, partial_products, sum_cells
 from graphmat.operators.partition import cluster_sizes, first_k_seeds, nearest_seed_search
 from graphmat.operators.relational import employee_department_pairs, group_mean
-from graphmat.operators.degree import adjacency_edges
 from graphmat.sources.files import read_adjacency_file, read_edge_file, read_matrix_file, read_records
 from graphmat.sources.sinks import render_lines, save_stage, write_lines, write_records
 from graphmat.sources.tables import SCHEMAS
