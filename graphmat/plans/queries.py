@@ -417,10 +417,8 @@ def streaming_degree_distribution(spark: SparkSession, base: str) -> DataFrame:
 def streaming_out_degree_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Per-vertex out-degree table upserted batch by batch from the streamed arcs."""
     root, checkpoint = _streamed(spark, "stream-upsert")
-    streaming.start_out_degrees(
-        read_stream_table(spark, base, "arcs"), root, checkpoint, distribution=False
-    ).awaitTermination()
-    return stream_degrees.degree_table(spark, root).current()
+    streaming.start_out_degree_upsert(read_stream_table(spark, base, "arcs"), root, checkpoint).awaitTermination()
+    return stream_degrees.degree_changes(spark, root).current()
 
 
 def streaming_mean_per_key(spark: SparkSession, base: str) -> DataFrame:

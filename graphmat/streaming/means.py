@@ -1,11 +1,11 @@
 """Running mean per key of an arriving measurement stream.
 
 The state per key is (total, values): the sum of its non-null values and their
-count.  A micro-batch is aggregated to one partial row per key (partial, then
-final aggregate) and added to the previous state by a full outer join on the
-key, so the work per batch is one pass over the batch and one over the keys,
-and a hot key costs one row per map task.  The mean is total / values, NULL for
-a key whose values are all NULL.
+count, kept by Spark's streaming aggregation (partial aggregates per task before
+the keyed state store, so a hot key costs one row per map task).  Each batch
+appends the new state of the keys it touched to a change log, so its work
+follows the batch, not the number of keys.  The mean is total / values, NULL
+for a key whose values are all NULL.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from graphmat.streaming.versioned import VersionedTable, each_batch, start
+from graphmat.streaming.versioned import ChangeLog, each_batch, start
 
 STATE = T.StructType(
     [
@@ -27,33 +27,27 @@ STATE = T.StructType(
 )
 
 
-def means_table(spark, root: str) -> VersionedTable:
+def means_table(spark, root: str) -> ChangeLog:
     """The (key, total, values, mean) table kept below ``root``."""
-    return VersionedTable(spark, f"{root.rstrip('/')}/means", STATE)
+    return ChangeLog(spark, f"{root.rstrip('/')}/means", STATE, ["key"])
 
 
-def add_batch(previous: DataFrame, batch: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """(key, total, values, mean) after adding ``batch`` rows to ``previous`` state."""
-    part = batch.groupBy(F.col(key).alias("key")).agg(
-        F.sum(value).alias("total"), F.count(value).alias("values")
-    )
-    values = F.coalesce(F.col("p.values"), F.lit(0)) + F.coalesce(F.col("b.values"), F.lit(0))
-    total = F.when(
-        values > 0, F.coalesce(F.col("p.total"), F.lit(0.0)) + F.coalesce(F.col("b.total"), F.lit(0.0))
-    )
-    merged = previous.alias("p").join(part.alias("b"), "key", "full").select(
-        "key", total.alias("total"), values.alias("values")
-    )
-    return merged.withColumn("mean", F.when(F.col("values") > 0, F.col("total") / F.col("values")))
+def with_mean(state: DataFrame) -> DataFrame:
+    """Add ``mean``: total / values, NULL for a key whose values are all NULL."""
+    return state.withColumn("mean", F.when(F.col("values") > 0, F.col("total") / F.col("values")))
 
 
 def start_key_means(
     measures: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the mean of every key of the streamed ``(key, value)`` rows current below ``root``."""
+    """Keep the mean of every key of the streamed ``(key, value)`` rows current below ``root``.
+
+    (total, values) per key is Spark's streaming aggregation state, emitted in
+    update mode; each batch appends the new state of the keys it touched."""
+    state = measures.groupBy("key").agg(F.sum("value").alias("total"), F.count("value").alias("values"))
     table = means_table(measures.sparkSession, root)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.publish(add_batch(table.before(batch_id), batch), batch_id)
+    def write(changes: DataFrame, batch_id: int) -> None:
+        table.write(with_mean(changes), batch_id)
 
-    return start(measures.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
+    return start(state.writeStream.outputMode("update").foreachBatch(each_batch(write)), checkpoint, trigger)

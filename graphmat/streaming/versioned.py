@@ -118,6 +118,31 @@ class BatchLog:
         return rows.select(*self.schema.names)
 
 
+class ChangeLog(BatchLog):
+    """Rows changed by each batch of a keyed table; the table is the newest row per key.
+
+    Suited to streaming aggregations in update mode, whose batches carry the new
+    value of every key they touched: a batch appends only those rows, so its
+    cost follows the batch, not the table, and a replay replaces its own rows."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str]):
+        super().__init__(spark, root, schema)
+        self.keys = list(keys)
+
+    def current(self) -> DataFrame:
+        """One row per key: the one written by the latest batch that changed it."""
+        schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        values = [n for n in self.schema.names if n not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return newest.select(*self.keys, *[F.col("_v")[n].alias(n) for n in values])
+
+
 def read_stream_table(
     spark: SparkSession, base: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from graphmat.streaming import (
     start_hourly_counts,
     start_key_means,
     start_matrix_product,
+    start_out_degree_upsert,
     start_out_degrees,
 )
 from graphmat.streaming import degrees as sdeg
@@ -227,3 +228,17 @@ def test_distribution_does_not_depend_on_batch_split(spark, tmp_path, files):
     run(start_out_degrees(read_stream_table(spark, base, "arcs", 1), root, ck))
     got = sdeg.distribution_table(spark, root).current().collect()
     assert_same_rows([tuple(r) for r in got], Counter(brute_degrees(rows).values()).items())
+
+
+def test_out_degree_upsert_across_batches_restart_and_replay(spark, tmp_path):
+    base, root, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    add_files(spark, base, "arcs", ARC_CHUNKS[:2])
+    run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
+    first = {r["id"]: r["degree"] for r in sdeg.degree_changes(spark, root).current().collect()}
+    assert first == dict(brute_degrees([r for c in ARC_CHUNKS[:2] for r in c]))
+    add_files(spark, base, "arcs", ARC_CHUNKS[2:])
+    run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
+    replay_last_batch(ck)
+    run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
+    got = [tuple(r) for r in sdeg.degree_changes(spark, root).current().collect()]
+    assert_same_rows(got, brute_degrees([r for c in ARC_CHUNKS for r in c]).items())
