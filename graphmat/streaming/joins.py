@@ -105,8 +105,14 @@ def start_matrix_product(
             old = seen.read(below=batch_id)
             d_a = new.filter(F.col("matrix") == left).select("i", "j", "v")
             d_b = new.filter(F.col("matrix") == right).select("i", "j", "v")
+            # Only stored entries that share an inner index with the batch can pair
+            # with it; the semi-joins keep those before the products are formed.
+            inner_a = d_a.select(F.col("j").alias("k")).distinct()
+            inner_b = d_b.select(F.col("i").alias("k")).distinct()
             a = old.filter(F.col("matrix") == left).select("i", "j", "v")
             b = old.filter(F.col("matrix") == right).select("i", "j", "v")
+            a = a.join(inner_b, a["j"] == inner_b["k"], "left_semi")
+            b = b.join(inner_a, b["i"] == inner_a["k"], "left_semi")
             delta = partial_products(d_a, b).unionByName(partial_products(a, d_b)).unionByName(
                 partial_products(d_a, d_b)
             )
