@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from graphmat.sources.tables import SCHEMAS, read_table
 from graphmat.streaming import (
@@ -242,3 +245,20 @@ def test_out_degree_upsert_across_batches_restart_and_replay(spark, tmp_path):
     run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
     got = [tuple(r) for r in sdeg.degree_changes(spark, root).current().collect()]
     assert_same_rows(got, brute_degrees([r for c in ARC_CHUNKS for r in c]).items())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    edges=st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=30),
+    cuts=st.lists(st.integers(1, 29), max_size=3),
+)
+def test_random_batch_splits_give_the_batch_answer(spark, edges, cuts):
+    root = tempfile.mkdtemp(prefix="split-", dir=os.environ.get("TMPDIR", "/tmp"))
+    base, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
+    bounds = sorted({c for c in cuts if c < len(edges)})
+    chunks = [edges[a:b] for a, b in zip([0] + bounds, bounds + [len(edges)])]
+    add_files(spark, base, "arcs", [[(s, d, T0, T0) for s, d in c] for c in chunks])
+    run(start_out_degrees(read_stream_table(spark, base, "arcs", 1), out, ck))
+    got = sdeg.distribution_table(spark, out).current().collect()
+    expected = Counter(Counter(s for s, d in edges if d is not None).values())
+    assert_same_rows([tuple(r) for r in got], expected.items())
