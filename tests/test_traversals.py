@@ -145,3 +145,15 @@ def test_approx_distinct_neighbours_per_source(spark, scale):
     assert set(got) == set(nbrs)
     for v, ns in nbrs.items():
         assert abs(got[v] - len(ns)) <= 0.05 * len(ns)
+
+
+def test_pagerank_with_split_hub_sources_matches_unsplit(spark):
+    from graphmat.operators import traversal
+
+    arcs = spark.read.parquet(f"{data_dir('sf0.01')}/arcs.parquet").select("src", "dst")
+    plain = {r["id"]: r["rank"] for r in traversal.pagerank(arcs, iterations=5).collect()}
+    # A tiny bucket share marks many sources as hot, each spread over many salts.
+    split = {r["id"]: r["rank"] for r in traversal.pagerank(arcs, iterations=5, partitions=4, hot_share=0.001).collect()}
+    assert set(split) == set(plain)
+    for v, r in plain.items():
+        assert math.isclose(split[v], r, rel_tol=1e-9)
