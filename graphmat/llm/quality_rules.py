@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_echoes")
 _SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -57,6 +59,7 @@ def _measure(text: str | None) -> tuple[int, ...]:
         _repeated_words(words),
         len(lines),
         len(data) - len(data.translate(None, _CAPITALS)),
+        sum(map(eq, words, islice(words, 1, None))),
     )
 
 
@@ -80,9 +83,10 @@ RULES = (
     Rule("too few words", lambda: F.col("n_words") < 20),
     Rule("repeated passages", lambda: 100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
     Rule("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
-    Rule("repeated lines", lambda: 100 * F.col("n_dup_lines") > 30 * F.col("n_lines")),
+    Rule("repeated lines", lambda: 2 * F.col("n_dup_lines") > F.col("n_lines")),
     Rule("mostly capitals", lambda: 2 * F.col("n_capitals") > F.col("word_chars")),
     Rule("very long words", lambda: F.col("word_chars") > 40 * F.col("n_words")),
+    Rule("words said over and over", lambda: 10 * F.col("n_echoes") > 3 * F.col("n_words")),
 )
 #: Policy name and version -> rules that reject.
 POLICIES = {
