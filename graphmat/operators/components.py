@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmat.session import ensure_checkpointing
+from graphmat.session import compact_checkpoint
 
 
 def _star(links: DataFrame) -> DataFrame:
@@ -20,11 +20,7 @@ def _star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a"))
     least = both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
     # Large star: every larger neighbour of v moves to the smallest of v and its neighbours.
-    large = (
-        links.join(least, F.col("b") == F.col("v"))
-        .select("a", F.least("b", "m").alias("b"))
-        .distinct()
-    )
+    large = links.join(least, F.col("b") == F.col("v")).select("a", F.least("b", "m").alias("b"))
     least = large.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
     # Small star: v and its smaller neighbours move to the smallest of them.
     small = large.join(least, F.col("a") == F.col("v")).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
@@ -38,20 +34,15 @@ def star_components(links: DataFrame) -> DataFrame:
     included; direction does not matter.  A row without a target or with equal
     ends links nothing and gives no row of its own.  Each round is checkpointed,
     and only a count and a checksum return to the caller's process."""
-    ensure_checkpointing(links.sparkSession)
-    stars = (
-        links.filter(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
+    ordered = links.filter(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    stars = compact_checkpoint(ordered.distinct())
     seen = None
     while True:
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break
         seen = state
-        stars = _star(stars).checkpoint()
+        stars = compact_checkpoint(_star(stars))
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -52,3 +52,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (reliable, not local)."""
     checkpoint_root(spark)
+
+
+def compact_checkpoint(df: DataFrame, rows_per_task: int = 500_000) -> DataFrame:
+    """A reliable checkpoint that is read by as many tasks as its rows call for.
+
+    The state of an iterative job often shrinks to a few rows that still lie in as
+    many partitions as its first shuffle had; every later shuffle would then write
+    files for each of them."""
+    ensure_checkpointing(df.sparkSession)
+    stored = df.checkpoint()
+    return stored.coalesce(stored.count() // rows_per_task + 1)
