@@ -9,7 +9,7 @@ value meet in a bucket.
 Within a bucket, documents are compared with a few centres only (a star), not
 with each other.  A star can miss a link between two documents that are unlike
 its centre, so buckets that still hold several components go another round with
-twice as many centres, without those that have been one, until none is left.
+eight times as many centres, without those that have been one, until none is left.
 Every pair that shares a bucket is thus compared or known to be connected, and
 the work follows the links, not the square of a bucket's size.
 """
@@ -26,12 +26,14 @@ from pyspark.sql import types as T
 
 from graphmat.llm.words import mix, run_hashes, word_hashes
 from graphmat.operators.components import star_components
-from graphmat.session import ensure_checkpointing
+from graphmat.session import compact_checkpoint, ensure_checkpointing
 
 RUN_WORDS = 5
 #: 48 bands of 5 bins: documents alike to 0.75 share no band with odds of about 2 in a million.
 BANDS, ROWS = 48, 5
 _BINS = BANDS * ROWS
+#: How many times as many centres a bucket gets each round.
+_MORE_CENTRES = 8
 #: For each bin, the order in which it looks for a filled bin to borrow from.
 _BORROW = np.argsort(mix(np.arange(1, _BINS * _BINS + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
 
@@ -86,10 +88,13 @@ def signature(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(T.BooleanType())
 def _alike(one: pa.Array, two: pa.Array, percent: pa.Array) -> pa.Array:
     """Whether two texts share at least ``percent`` of their joint shingles."""
-    left, right = word_hashes(one.to_pylist()), word_hashes(two.to_pylist())
+    # A centre stands in many pairs of a batch; its text is hashed once.
+    left, right = one.to_pylist(), two.to_pylist()
+    distinct = list({*left, *right})
+    found = dict(zip(distinct, map(shingles, word_hashes(distinct))))
     out = []
     for a, b, least in zip(left, right, percent.to_pylist()):
-        a, b = shingles(a), shingles(b)
+        a, b = found[a], found[b]
         shared = len(np.intersect1d(a, b, assume_unique=True))
         out.append(100 * shared >= least * (len(a) + len(b) - shared))
     return pa.array(out, pa.bool_())
@@ -137,9 +142,10 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, component) of all documents that are linked with another one."""
     met = texts.join(buckets.select("key").distinct(), "key", "left_semi").checkpoint()
-    open_ = buckets.withColumn("component", F.col("key"))
-    links, components, centres = None, None, 1
-    while True:
+    links = buckets.sparkSession.createDataFrame([], "src long, dst long")
+    components = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    open_, centres = buckets.withColumn("component", F.col("key")), 1
+    while not open_.isEmpty():
         # A bucket's members are spread over ``centres`` parts; each part's smallest key is a centre.
         part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
         stars = open_.groupBy("bucket", part.alias("part")).agg(F.min("key").alias("centre"), F.min_by("component", "key").alias("own"))
@@ -149,15 +155,16 @@ def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select(F.greatest("key", "centre").alias("src"), F.least("key", "centre").alias("dst"))
             .distinct()
         )
-        new = _confirmed(pairs, met, percent)
-        links = (new if links is None else components.select(F.col("id").alias("src"), F.col("component").alias("dst")).union(new)).checkpoint()
-        components = star_components(links).checkpoint()
+        new = compact_checkpoint(_confirmed(pairs, met, percent))
+        if not new.isEmpty():
+            known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+            components = star_components(known.union(new))
         rest = open_.join(stars.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti").drop("component")
         named = rest.join(components.withColumnRenamed("id", "key"), "key", "left").select(
             "bucket", "key", F.coalesce("component", "key").alias("component")
-        ).checkpoint()
+        )
+        # Only buckets with several components can hold a link that is still missing.
         mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_ = named.join(mixed.select("bucket"), "bucket").checkpoint()
-        if open_.isEmpty():
-            return components
-        centres *= 2
+        open_ = compact_checkpoint(named.join(mixed.select("bucket"), "bucket"))
+        centres *= _MORE_CENTRES
+    return components
