@@ -23,7 +23,9 @@ from graphmat.llm.pieces import PieceEncoder
 #: The published split pattern of the byte-level vocabularies that this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
+#: Children of a tree node; bits that hold a position; a number above every pair's.
+_FAN, _SHIFT = 32, 36
+_POSITION, _NO_PAIR = (1 << _SHIFT) - 1, 1 << 62
 
 
 def read_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -31,54 +33,49 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
+def pair_numbers(ranks: dict[bytes, int]) -> dict[bytes, int]:
+    """Each token's rank, moved up to leave room for a position below it."""
+    return {token: rank << _SHIFT for token, rank in ranks.items() if len(token) > 1}
+
+
+def merge_pairs(piece: bytes, ranks: dict[bytes, int], numbers: dict[bytes, int], longest: int) -> list[int]:
     """Token ids of one match of the split pattern.
 
-    ``longest`` is the length of the vocabulary's longest token.  A piece that is
-    itself a token is that token; an empty piece has no ids."""
+    ``numbers`` are the ``pair_numbers`` of ``ranks``; ``longest`` is the length of
+    the vocabulary's longest token.  A piece that is itself a token is that token;
+    an empty piece has no ids.
+
+    A pair is one number, its rank above its position, so the least number is the
+    leftmost pair of least rank.  Each node of the segment tree is the minimum of
+    up to 32 below it; most words fit under the root."""
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
-    if not n:
-        return []
-    leaves = 1 << (n - 1).bit_length()
-    end = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-
-    def pair(start: int, stop: int) -> int:
-        """Rank and position of the pair in piece[start:stop] as one sortable number."""
-        rank = ranks.get(piece[start:stop]) if stop - start <= longest else None
-        return _NO_PAIR if rank is None else rank * leaves + start
-
-    tree = [_NO_PAIR] * (2 * leaves)
-    for i in range(n - 1):
-        tree[leaves + i] = pair(i, i + 2)
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(position: int, value: int) -> None:
-        node = leaves + position
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            value = value if value < other else other
-            node >>= 1
-            if tree[node] == value:
-                return
-            tree[node] = value
-
-    while (lowest := tree[1]) != _NO_PAIR:
-        start = lowest & (leaves - 1)
+    number = numbers.get
+    leaves = [number(piece[i : i + 2], _NO_PAIR) | i for i in range(n)]
+    levels = [leaves]
+    while len(levels[-1]) > _FAN:
+        below = levels[-1]
+        levels.append([min(below[i : i + _FAN]) for i in range(0, len(below), _FAN)])
+    top, deep = levels[-1], len(levels) > 1
+    end, before = list(range(1, n + 2)), list(range(-1, n))
+    while n and (lowest := min(top)) < _NO_PAIR:
+        start = lowest & _POSITION
         right = end[start]
         stop = end[start] = end[right]
-        put(right, _NO_PAIR)
-        if stop < n:
-            before[stop] = start
-            put(start, pair(start, end[stop]))
-        else:
-            put(start, _NO_PAIR)
-        if before[start] >= 0:
-            put(before[start], pair(before[start], stop))
+        before[stop] = start
+        leaves[right] = _NO_PAIR
+        # A pair that ends beyond the text, or is longer than any token, has no number.
+        leaves[start] = number(piece[start : min(end[stop], start + longest + 1)], _NO_PAIR) | start if stop < n else _NO_PAIR
+        left = before[start]
+        if left >= 0:
+            leaves[left] = number(piece[left : min(stop, left + longest + 1)], _NO_PAIR) | left
+        if deep:
+            for depth in range(1, len(levels)):
+                below, level = levels[depth - 1], levels[depth]
+                right, start, left = right // _FAN, start // _FAN, left // _FAN
+                for node in {right, start, max(left, 0)}:
+                    level[node] = min(below[node * _FAN : (node + 1) * _FAN])
     ids, start = [], 0
     while start < n:
         ids.append(ranks[piece[start : end[start]]])
@@ -92,10 +89,12 @@ def _encoder(rank_file: bytes, pattern: str) -> PieceEncoder:
     ranks = read_ranks(rank_file)
     longest = max(map(len, ranks))
     split = regex.compile(pattern).findall
+    numbers = pair_numbers(ranks)
+    packed = {rank: rank.to_bytes(4, "little") for rank in ranks.values()}
 
     def encode(texts: list[str]) -> list[bytes]:
         return [
-            np.array([i for match in split(text) for i in merge_pairs(match.encode(), ranks, longest)], "<u4").tobytes()
+            b"".join([packed[i] for match in split(text) for i in merge_pairs(match.encode(), ranks, numbers, longest)])
             for text in texts
         ]
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 #: A space with white space on both sides, or after white space at the end.
 _SPANNED_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: Characters of text that are split at a time, and pieces kept between groups of texts.
-_GROUP_CHARS, _MEMORY = 1_000_000, 400_000
+_GROUP_CHARS, _MEMORY = 1_000_000, 1_000_000
 
 
 class PieceEncoder:

@@ -54,8 +54,9 @@ def test_token_ids_equal_the_tokenizer_library_and_decode_back(odd_docs):
 
 def test_merges_follow_rank_then_position():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert bpe.merge_pairs(b"aaab", ranks, 3) == [2, 3]
-    assert bpe.merge_pairs(b"", ranks, 3) == []
+    numbers = bpe.pair_numbers(ranks)
+    assert bpe.merge_pairs(b"aaab", ranks, numbers, 3) == [2, 3]
+    assert bpe.merge_pairs(b"", ranks, numbers, 3) == []
 
 
 def test_chats_read_back_exactly(spark):
