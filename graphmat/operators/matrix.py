@@ -8,7 +8,9 @@ The product is one plan: join on the inner index, multiply, then a partial sum
 per (i, j) inside the join's stage, a shuffle on (i, j) and the final sum.  The
 partial products are never materialised unless a stage is requested.  The work
 is the sum over inner indices k of |M[:, k]| x |N[k, :]|, which is far larger
-than either input; AQE's skew handling splits a hot inner index across tasks.
+than either input.  Adaptive execution judges skew by input bytes and can't see
+that, so an inner index with very many products is split by hand: M's entries are
+dealt over several salts, and N's entries are repeated once per salt.
 """
 
 from __future__ import annotations
@@ -27,27 +29,37 @@ def sum_cells(entries_df: DataFrame, keys: tuple[str, ...] = ("i", "j")) -> Data
     return entries_df.filter(F.col("v").isNotNull()).groupBy(*keys).agg(F.sum("v").alias("v"))
 
 
-def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, split_above: int = 5_000_000) -> DataFrame:
     """(i, j, v): one product per M entry (i, k, a) and N entry (k, j, b) sharing k.
 
-    Both sides are aliased, so ``partial_products(m, m)`` is a valid self-product."""
-    return (
-        m.alias("m")
-        .join(n.alias("n"), F.col("m.j") == F.col("n.i"))
-        .select(F.col("m.i").alias("i"), F.col("n.j").alias("j"), (F.col("m.v") * F.col("n.v")).alias("v"))
+    An inner index with more than ``split_above`` products is split, so that no
+    task makes many more than that.  ``partial_products(m, m)`` is a valid
+    self-product."""
+    products = F.col("_m") * F.col("_n")
+    hot = (
+        m.groupBy(F.col("j").alias("_k")).agg(F.count(F.lit(1)).alias("_m"))
+        .join(n.groupBy(F.col("i").alias("_k")).agg(F.count(F.lit(1)).alias("_n")), "_k")
+        .filter(products > split_above)
+        .select("_k", F.least(F.ceil(products / split_above), F.col("_m")).cast("int").alias("_salts"))
     )
+    salts = F.coalesce("_salts", F.lit(1))
+    left = m.join(hot, F.col("j") == F.col("_k"), "left").select(
+        F.col("i"), F.col("j").alias("_inner"), F.col("v").alias("_a"), F.pmod(F.xxhash64("i", "v"), salts).cast("int").alias("_salt")
+    )
+    right = n.join(hot, F.col("i") == F.col("_k"), "left").select(
+        F.col("i").alias("_inner"), "j", F.col("v").alias("_b"), F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return left.join(right, ["_inner", "_salt"]).select("i", "j", (F.col("_a") * F.col("_b")).alias("v"))
 
 
-def matmul(m: DataFrame, n: DataFrame, compact: bool = True) -> DataFrame:
+def matmul(m: DataFrame, n: DataFrame, compact: bool = False, split_above: int = 5_000_000) -> DataFrame:
     """(i, j, v): the sparse product M x N.
 
-    With ``compact`` (the default) repeated coordinates of each operand are
-    summed before the join.  The result is the same by distributivity, including
-    which cells exist, and a duplicated coordinate no longer multiplies the
-    number of partial products."""
+    ``compact`` sums repeated coordinates of each operand before the join.  The
+    result is the same by distributivity; it pays only where many repeat."""
     if compact:
         m, n = sum_cells(m), sum_cells(n)
-    return sum_cells(partial_products(m, n))
+    return sum_cells(partial_products(m, n, split_above))
 
 
 def row_sums(entries_df: DataFrame) -> DataFrame:

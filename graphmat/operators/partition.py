@@ -159,6 +159,8 @@ def nearest_seed_search(
     ensure_checkpointing(spark)
     # A fresh folder has no finished rounds; only a given stage can be resumed.
     done = {} if stage is None else _finished_rounds(spark, stage)
+    if max_depth is not None:  # a stage may hold deeper rounds of an earlier search
+        done = {depth: assigned for depth, assigned in done.items() if depth <= max_depth}
     stage = stage or scratch_path(spark, "nearest-seed-search")
     links = None
 
@@ -225,3 +227,22 @@ def partition_sizes(
 ) -> DataFrame:
     """(centroid, size): vertices per seed of the nearest-seed partition, the seed included."""
     return cluster_sizes(nearest_seed_search(edges, seeds, max_depth, stage))
+
+
+def partition_sizes_per_group(edges: DataFrame, seeds: DataFrame, group: str, max_depth: int = 8) -> DataFrame:
+    """(group, centroid, size): the nearest-seed partition of each group's own edges.
+
+    ``edges`` has (group, src, dst); the seeds are the same for every group, and
+    each holds at least itself.  All groups are searched together, round by round."""
+    ensure_checkpointing(edges.sparkSession)
+    links = edges.select(group, "src", "dst").distinct().checkpoint()
+    layer = links.select(group).distinct().crossJoin(F.broadcast(seeds.select("id"))).withColumn("centroid", F.col("id"))
+    layer = reached = layer.checkpoint()  # as many rows as groups times seeds
+    for _ in range(max_depth):
+        offers = links.join(layer.withColumnRenamed("id", "src"), [group, "src"])
+        best = offers.groupBy(group, F.col("dst").alias("id")).agg(F.min("centroid").alias("centroid"))
+        layer = best.join(reached, [group, "id"], "left_anti").checkpoint()
+        if layer.isEmpty():
+            break
+        reached = reached.union(layer)
+    return reached.groupBy(group, "centroid").agg(F.count(F.lit(1)).alias("size"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from graphmat import streaming
 from graphmat.operators import approx, degree, matrix, partition, relational, traversal
 from graphmat.plans import jobs
-from graphmat.session import scratch_path
+from graphmat.session import ensure_checkpointing, scratch_path
 from graphmat.sources import sinks, text
 from graphmat.sources.tables import read_table, table_path
 from graphmat.streaming import degrees as stream_degrees
@@ -155,6 +155,7 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def bfs_step(spark: SparkSession, base: str) -> DataFrame:
     """Partition state after the second round."""
+    ensure_checkpointing(spark)
     _, _, edges, state0 = _round_one(spark, base)
     state1 = partition.bfs_step(state0, edges, 1).checkpoint()
     return partition.bfs_step(state1, edges, 2)
@@ -193,6 +194,14 @@ def arcs_nearest_seed_partition(spark: SparkSession, base: str) -> DataFrame:
     return partition.cluster_sizes(partition.nearest_seed_search(edges, hubs, MAX_DEPTH))
 
 
+def partition_sizes_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster sizes around the ten biggest hubs, from the edges created on each UTC day alone."""
+    arcs = read_table(spark, base, "arcs").filter(F.col("dst").isNotNull())
+    hubs = degree.top_hubs(arcs.select("src", "dst"), SEEDS).select("id")
+    dated = arcs.filter(F.col("added_at").isNotNull()).select(degree.utc_day(F.col("added_at")).alias("day"), "src", "dst")
+    return partition.partition_sizes_per_group(dated, hubs, "day", MAX_DEPTH)
+
+
 def graph_partition_job(spark: SparkSession, base: str) -> DataFrame:
     """The whole partition job, its text output parsed back."""
     out = scratch_path(spark, "partition-out")

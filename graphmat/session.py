@@ -20,14 +20,15 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for durable state, making sure that
     ``DataFrame.checkpoint`` writes there too."""
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise ValueError(
@@ -35,7 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "on storage that every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="graphmat-checkpoints-")
-        spark.conf.set(_CONF_KEY, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

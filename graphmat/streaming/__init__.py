@@ -8,11 +8,11 @@ stop neither loses nor repeats a micro-batch.  Two publishing styles are used:
 * Spark's file sink, which is exactly-once by its own metadata log, where the
   output is a plain append (the employee join);
 * Spark's streaming aggregation state for running per-key values (upserted
-  degrees, running means), whose update-mode output is appended per batch to a
+  degrees, running means, hourly windows), whose update-mode output is appended per batch to a
   change log read as the newest row per key (see :class:`.versioned.ChangeLog`);
 * ``foreachBatch`` writing one version per batch id (see :mod:`.versioned`),
   where a batch must merge old and new values (the degree distribution, the
-  matrix product, hourly windows).  A replayed batch rewrites the same version
+  matrix product).  A replayed batch rewrites the same version
   from the same predecessor, so its effect counts once.
 
 Each ``start_*`` function returns the running :class:`StreamingQuery`; the

@@ -2,17 +2,15 @@
 
 A row counts toward the hour of its ``added_at`` (windows aligned to whole UTC
 hours) when it lands (``loaded_at``) at most ``lateness`` after that window
-ends; later rows and rows without ``added_at`` are dropped.  The rule is a
-per-row predicate, so the counts do not depend on how the stream is cut into
-batches.
-
-Spark's watermark measures lateness on the event-time column itself; here it is
-measured on a second column, the landing time, so the state is kept
-explicitly.  The stream clock is the latest ``loaded_at`` seen.  A window is
-final, and emitted once, when the clock has passed its end plus ``lateness``
-plus ``slack``, ``slack`` being how far out of landing order rows may arrive.
-Only windows that can still change are kept as state (a few hours' worth), so
-the state does not grow with the stream.
+ends; later rows and rows without ``added_at`` are dropped.  The rule looks at
+the row alone, so the counts do not depend on how, or in which order, the stream
+is cut into batches.
+
+Spark's watermark measures lateness on the event-time column against what has
+arrived before, which would drop rows that this rule counts.  The counts are
+therefore a streaming aggregation without a watermark: one state row per hour.
+Each batch publishes the new count of the windows it touched, which corrects what
+was published before.
 """
 
 from __future__ import annotations
@@ -22,13 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from graphmat.streaming.versioned import BatchLog, VersionedTable, each_batch, start
+from graphmat.streaming.versioned import ChangeLog, start
 
 HOUR_MICROS = 3_600_000_000
 
-OPEN = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("arcs", T.LongType())])
-CLOCK = T.StructType([T.StructField("clock", T.LongType())])  # unix microseconds
-CLOSED = T.StructType(
+WINDOWS = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
@@ -43,82 +39,27 @@ def hour_start(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
 
 
-def _tables(spark, root: str) -> tuple[VersionedTable, VersionedTable, BatchLog]:
-    root = root.rstrip("/")
-    return (
-        VersionedTable(spark, f"{root}/open", OPEN),
-        VersionedTable(spark, f"{root}/clock", CLOCK),
-        BatchLog(spark, f"{root}/closed", CLOSED),
-    )
+def windows_table(spark, root: str) -> ChangeLog:
+    """The published windows below ``root``: one row per window and batch that touched it."""
+    return ChangeLog(spark, f"{root.rstrip('/')}/windows", WINDOWS, ["window_start", "window_end"])
 
 
 def hourly_counts(spark, root: str) -> DataFrame:
-    """(window_start, window_end, arcs): the emitted windows and the still open ones."""
-    open_, _, closed = _tables(spark, root)
-    still_open = open_.current().select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "arcs"
-    )
-    return closed.read().unionByName(still_open)
+    """(window_start, window_end, arcs): the latest count of every window."""
+    return windows_table(spark, root).current()
 
 
 def start_hourly_counts(
-    arcs: DataFrame,
-    root: str,
-    checkpoint: str,
-    lateness_hours: float = 1.0,
-    slack_hours: float = 0.0,
-    trigger: dict | None = None,
+    arcs: DataFrame, root: str, checkpoint: str, lateness_hours: float = 1.0, trigger: dict | None = None
 ) -> StreamingQuery:
     """Count streamed arc rows per creation hour below ``root``; see the module notes."""
-    spark = arcs.sparkSession
-    open_, clock, closed = _tables(spark, root)
-    late_micros = int(lateness_hours * HOUR_MICROS)
-    slack_micros = int(slack_hours * HOUR_MICROS)
-
-    def closes(start_col: Column) -> Column:
-        # Microseconds at which a window stops accepting rows.
-        return F.unix_micros(start_col) + F.lit(HOUR_MICROS + late_micros)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        before = clock.before(batch_id).first()
-        was = None if before is None else before["clock"]
-        rows = batch.filter(F.col("added_at").isNotNull()).select(
-            hour_start(F.col("added_at")).alias("window_start"), "loaded_at"
-        )
-        rows = rows.filter(F.unix_micros("loaded_at") <= closes(F.col("window_start")))
-        if was is not None:
-            # Windows already emitted take no more rows.
-            rows = rows.filter(closes(F.col("window_start")) + F.lit(slack_micros) >= F.lit(was))
-        counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("arcs"))
-        latest = batch.agg(F.max(F.unix_micros("loaded_at")).alias("clock")).first()["clock"]
-        known = [t for t in (was, latest) if t is not None]
-        now = max(known) if known else None
-        merged = (
-            open_.before(batch_id)
-            .alias("o")
-            .join(counts.alias("c"), "window_start", "full")
-            .select(
-                "window_start",
-                (F.coalesce(F.col("o.arcs"), F.lit(0)) + F.coalesce(F.col("c.arcs"), F.lit(0))).alias("arcs"),
-            )
-        )
-        if now is None:
-            final = F.lit(False)
-        else:
-            final = closes(F.col("window_start")) + F.lit(slack_micros) < F.lit(now)
-        merged = merged.withColumn("final", final).persist()
-        try:
-            closed.write(
-                merged.filter("final").select(
-                    "window_start",
-                    (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "arcs",
-                ),
-                batch_id,
-            )
-            open_.publish(merged.filter(~F.col("final")), batch_id)
-            clock.publish(spark.createDataFrame([(now,)], CLOCK), batch_id)
-        finally:
-            merged.unpersist()
-
-    return start(arcs.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
+    start_ = hour_start(F.col("added_at"))
+    in_time = F.unix_micros("loaded_at") <= F.unix_micros(start_) + F.lit(HOUR_MICROS + int(lateness_hours * HOUR_MICROS))
+    counts = (
+        arcs.filter(F.col("added_at").isNotNull() & in_time)
+        .groupBy(start_.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("arcs"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "arcs")
+    )
+    table = windows_table(arcs.sparkSession, root)
+    return start(counts.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, trigger)

@@ -33,8 +33,6 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._committed = False  # set once a commit is known to exist
-        self._checked_empty = False  # set once the commit log was found missing
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"
@@ -46,8 +44,6 @@ class VersionedTable:
         """Newest committed version, optionally only among versions < ``below``."""
         if below is not None and below <= 0:
             return None  # batch ids start at 0
-        if not self._committed and self._checked_empty:
-            return None
         try:
             commits = self._commits()
             if below is not None:
@@ -55,10 +51,8 @@ class VersionedTable:
             row = commits.agg(F.max("version").alias("v")).first()
         except Exception as err:  # no commit written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                self._checked_empty = True
                 return None
             raise
-        self._committed = True
         return None if row is None else row["v"]
 
     def read(self, version: int | None) -> DataFrame:
@@ -83,7 +77,6 @@ class VersionedTable:
         self.spark.createDataFrame([(batch_id,)], _COMMITS).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
-        self._committed = True
 
 
 class BatchLog:
@@ -148,13 +141,13 @@ def read_stream_table(
 ) -> DataFrame:
     """Stream table ``name`` under folder ``base`` with its declared schema.
 
-    The path is matched as a pattern, ``<base>/<name>.parquet*``, so a table
-    stored as one file and one stored as a folder of part files both work; new
-    files appearing under a folder become new micro-batches."""
+    The path is given as a pattern that only this name matches, so a table stored
+    as one file and one stored as a folder of part files both work; new files
+    appearing under a folder become new micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(base, name) + "*")
+    return reader.parquet(table_path(base, name)[:-1] + "[t]")
 
 
 def start(

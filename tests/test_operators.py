@@ -3,7 +3,6 @@ the semantics: repeats, loops, sinks, ties, the depth cap, seed 0, empty input."
 
 from __future__ import annotations
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from graphmat.operators import degree, matrix, partition, relational
 from tests.compare import assert_same_rows
 
-HERE = os.path.dirname(__file__)
 
 
 def edges_df(spark, pairs):
@@ -130,26 +128,64 @@ def test_repeated_vertex_line_counts_all_edges(spark):
     assert rows(partition.cluster_sizes(reached), "centroid", "size") == [(1, 3)]
 
 
-def read_small_adjacency(spark):
-    with open(os.path.join(HERE, "data", "partition_small.txt")) as fh:
-        lines = [ln.strip() for ln in fh if ln.strip()]
-    data = [(k + 1, int(ln.split(",")[0]), [int(x) for x in ln.split(",")[1:]]) for k, ln in enumerate(lines)]
-    return spark.createDataFrame(data, "line_no bigint, id bigint, adjacent array<bigint>")
+#: A ring of 50 vertices, each linked to the next.  The first ten lines describe the
+#: seeds, so a seed's cluster reaches up to the next seed.
+RING_SEEDS = [0, 1, 3, 6, 10, 15, 21, 28, 36, 45]
+RING = RING_SEEDS + [v for v in range(50) if v not in RING_SEEDS]
 
 
-def test_partition_of_64_vertex_graph(spark):
-    adj = read_small_adjacency(spark)
+def ring_adjacency(spark):
+    return spark.createDataFrame(
+        [(k + 1, v, [(v + 1) % 50]) for k, v in enumerate(RING)], "line_no bigint, id bigint, adjacent array<bigint>"
+    )
+
+
+def test_partition_of_a_ring(spark):
+    adj = ring_adjacency(spark)
     seeds = partition.first_k_seeds(adj, 10)
-    assert sorted(r["id"] for r in seeds.collect()) == [69, 80, 82, 88, 96, 98, 107, 113, 118, 125]
+    assert sorted(r["id"] for r in seeds.collect()) == RING_SEEDS
     reached = partition.nearest_seed_search(degree.adjacency_edges(adj), seeds.select("id"), 8)
     sizes = dict(rows(partition.cluster_sizes(reached), "centroid", "size"))
-    assert sizes == {69: 21, 80: 12, 82: 9, 88: 5, 96: 5, 98: 2, 107: 3, 113: 3, 118: 2, 125: 2}
+    assert sizes == {0: 1, 1: 2, 3: 3, 6: 4, 10: 5, 15: 6, 21: 7, 28: 8, 36: 9, 45: 5}
     depths = dict(rows(partition.depth_histogram(reached), "depth", "n"))
-    assert depths == {0: 10, 1: 47, 2: 7}
+    assert depths == {0: 10, 1: 9, 2: 8, 3: 7, 4: 6, 5: 4, 6: 3, 7: 2, 8: 1}
+
+
+def test_search_resumes_a_stage_with_a_smaller_limit(spark, tmp_path):
+    adj = ring_adjacency(spark)
+    seeds, stage = partition.first_k_seeds(adj, 10).select("id"), str(tmp_path / "stage")
+    for limit, n in ((6, 47), (2, 27), (8, 50)):
+        assert partition.nearest_seed_search(degree.adjacency_edges(adj), seeds, limit, stage).count() == n
+
+
+def test_partition_sizes_per_group_use_the_edges_of_each_group_alone(spark):
+    edges = spark.createDataFrame([(1, 1, 5), (1, 5, 6), (1, 2, 6), (2, 9, 1), (2, 2, 1)], "day int, src long, dst long")
+    seeds = spark.createDataFrame([(1,), (2,)], "id long")
+    got = partition.partition_sizes_per_group(edges, seeds, "day", 8)
+    assert sorted(rows(got, "day", "centroid", "size")) == [(1, 1, 2), (1, 2, 2), (2, 1, 1), (2, 2, 1)]
+
+
+def test_hot_inner_indices_are_split_without_changing_the_product(spark):
+    m = spark.createDataFrame([(i, i % 3, float(i)) for i in range(60)] + [(7, 0, 2.0)] * 3, "i long, j long, v double")
+    n = spark.createDataFrame([(i % 3, i, float(i + 1)) for i in range(40)], "i long, j long, v double")
+    whole, split = (sorted(map(tuple, matrix.matmul(m, n, split_above=most).collect())) for most in (10**9, 50))
+    assert whole == split
+    assert matrix.partial_products(m, n, 50).count() == matrix.partial_products(m, n, 10**9).count()
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    from graphmat.operators import components
+
+    rounds, step = [], components._star
+    monkeypatch.setattr(components, "_star", lambda links: rounds.append(1) or step(links))
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(5000, 4000), (7, 7)], "src long, dst long")
+    got = dict(map(tuple, components.star_components(links).collect()))
+    assert got == {i: 0 for i in range(1001)} | {4000: 4000, 5000: 4000}
+    assert len(rounds) < 20
 
 
 def test_one_round_operators_agree_with_search(spark):
-    adj = read_small_adjacency(spark)
+    adj = ring_adjacency(spark)
     edges = degree.adjacency_edges(adj)
     seeds = partition.first_k_seeds(adj, 10).select("id")
     state = partition.init_vertices(adj, seeds)

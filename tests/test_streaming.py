@@ -126,36 +126,18 @@ def brute_hourly(rows):
     return [(s, s + dt.timedelta(hours=1), n) for s, n in counts.items()]
 
 
-# The first three chunks and the first row of the fourth land in loaded_at
-# order from batch to batch; the last row of the fourth is an old row delivered
-# again after its window was emitted.
-IN_ORDER = ARC_CHUNKS[:3] + [ARC_CHUNKS[3][:1]]
-
-
-def test_hourly_counts_drop_late_rows_and_emit_windows_once(spark, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 1)])
+def test_hourly_counts_do_not_depend_on_the_order_of_batches(spark, tmp_path, order):
     base, root, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    add_files(spark, base, "arcs", IN_ORDER)
+    add_files(spark, base, "arcs", [ARC_CHUNKS[i] for i in order[:2]])
+    # A neighbour whose name only begins like the table's is not part of it.
+    spark.createDataFrame(ARC_CHUNKS[0], SCHEMAS["arcs"]).write.parquet(f"{base}/arcs.parquet_old")
     run(start_hourly_counts(read_stream_table(spark, base, "arcs", 1), root, ck))
     replay_last_batch(ck)
+    add_files(spark, base, "arcs", [ARC_CHUNKS[i] for i in order[2:]])
     run(start_hourly_counts(read_stream_table(spark, base, "arcs", 1), root, ck))
     got = [tuple(r) for r in shour.hourly_counts(spark, root).collect()]
-    assert_same_rows(got, brute_hourly([r for c in IN_ORDER for r in c]))
-    # The first hours closed once the clock passed their end plus an hour,
-    # and each was emitted once; the last one is still open.
-    closed = [r["window_start"] for r in shour._tables(spark, root)[2].read().collect()]
-    assert sorted(closed) == [T0, ts(60), ts(120)]
-
-
-@pytest.mark.parametrize("slack_hours", [0.0, 24.0])
-def test_hourly_counts_take_out_of_order_rows_within_slack(spark, tmp_path, slack_hours):
-    base, root, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
-    add_files(spark, base, "arcs", ARC_CHUNKS)
-    run(start_hourly_counts(read_stream_table(spark, base, "arcs", 1), root, ck, slack_hours=slack_hours))
-    rows = [r for c in ARC_CHUNKS for r in c]
-    if slack_hours == 0.0:
-        rows = rows[:-1]  # the redelivered row is behind the clock and dropped
-    got = [tuple(r) for r in shour.hourly_counts(spark, root).collect()]
-    assert_same_rows(got, brute_hourly(rows))
+    assert_same_rows(got, brute_hourly([r for c in ARC_CHUNKS for r in c]))
 
 
 def test_employee_join_appends_each_pair_once(spark, tmp_path):

@@ -7,14 +7,13 @@ and the 64-vertex adjacency graph in tests/data."""
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
+from graphmat.__main__ import main
 from graphmat.plans import jobs
 from graphmat.sources import files
 
-HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def write(tmp_path, name, lines):
@@ -73,9 +72,12 @@ def test_join_from_text(spark, tmp_path):
 
 def test_partition_from_text(spark, tmp_path):
     out, stage = str(tmp_path / "out"), str(tmp_path / "stage")
-    jobs.graph_partition_job(spark, os.path.join(HERE, "data", "partition_small.txt"), stage, out, text=True)
+    # A ring of 50 vertices, each linked to the next; the first ten lines describe the seeds.
+    seeds = [0, 1, 3, 6, 10, 15, 21, 28, 36, 45]
+    lines = [f"{v},{(v + 1) % 50}" for v in seeds + [v for v in range(50) if v not in seeds]]
+    main(["partition", write(tmp_path, "ring.txt", lines), stage, out])
     got = {int(c): int(n) for c, n in (ln.split("\t") for ln in output(spark, out))}
-    assert got == {69: 21, 80: 12, 82: 9, 88: 5, 96: 5, 98: 2, 107: 3, 113: 3, 118: 2, 125: 2}
+    assert got == {0: 1, 1: 2, 3: 3, 6: 4, 10: 5, 15: 6, 21: 7, 28: 8, 36: 9, 45: 5}
 
 
 def test_malformed_line_fails_the_job(spark, tmp_path):
