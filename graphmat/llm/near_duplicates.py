@@ -133,12 +133,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, key, met): band values that several documents have, those documents,
-    and how many others each of them meets, over all its buckets."""
-    banded = signed.select("key", F.explode("bands").alias("bucket"))
+    """(bucket, key, n_shingles, met): band values that several documents have, those
+    documents, and how many others each of them meets, over all its buckets."""
+    banded = signed.select("key", "n_shingles", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
-    return members.join(members.groupBy("key").agg(F.sum("n").alias("met")), "key").select("bucket", "key", "met").checkpoint()
+    return members.join(members.groupBy("key").agg(F.sum("n").alias("met")), "key").select("bucket", "key", "n_shingles", "met").checkpoint()
 
 
 def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -151,11 +151,13 @@ def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         # A bucket's members are spread over ``centres`` parts.  Each part's centre is the member that
         # meets most others: copies of one text are closer to it than to each other.
         part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
-        stars = open_.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "key", "component")).alias("c"))
-        stars = stars.select("bucket", F.col("c.key").alias("centre"), F.col("c.component").alias("own"))
+        stars = open_.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "key", "component", "n_shingles")).alias("c"))
+        stars = stars.select("bucket", F.col("c.key").alias("centre"), F.col("c.component").alias("own"), F.col("c.n_shingles").alias("size"))
+        # Sets whose sizes differ by more can't share enough.
+        close = 100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")
         pairs = (
             open_.join(stars, "bucket")
-            .filter(F.col("component") != F.col("own"))
+            .filter((F.col("component") != F.col("own")) & close)
             .select(F.greatest("key", "centre").alias("src"), F.least("key", "centre").alias("dst"))
             .distinct()
         )
@@ -165,7 +167,7 @@ def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             components = star_components(known.union(new))
         rest = open_.join(stars.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti").drop("component")
         named = rest.join(components.withColumnRenamed("id", "key"), "key", "left").select(
-            "bucket", "key", "met", F.coalesce("component", "key").alias("component")
+            "bucket", "key", "n_shingles", "met", F.coalesce("component", "key").alias("component")
         )
         # Only buckets with several components can hold a link that is still missing.
         mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
