@@ -10,8 +10,14 @@ Within a bucket, documents are compared with a few centres only (a star), not
 with each other.  A star can miss a link between two documents that are unlike
 its centre, so buckets that still hold several components go another round with
 eight times as many centres, without those that have been one, until none is left.
-Every pair that shares a bucket is thus compared or known to be connected, and
-the work follows the links, not the square of a bucket's size.
+Every pair that shares a bucket is thus compared, known to be connected, or ruled
+out by a bound.
+
+The bound serves buckets full of texts that share a long passage but are not alike.
+A run that no other open document has can't be in an intersection.  The other runs
+are counted in 64 parts of the hash range, and two documents share at most the
+smaller count of each part.  A pair that could not be alike even then is never
+formed; no link is lost by it.
 """
 
 from __future__ import annotations
@@ -34,6 +40,10 @@ BANDS, ROWS = 48, 5
 _BINS = BANDS * ROWS
 #: How many times as many centres a bucket gets each round.
 _MORE_CENTRES = 8
+#: Each of them may meet thousands of centres, so a task gets few.
+_MEMBERS_PER_TASK = 5_000
+#: Parts of the hash range in which runs are counted to bound what two documents share.
+_PARTS = 64
 #: For each bin, the order in which it looks for a filled bin to borrow from.
 _BORROW = np.argsort(mix(np.arange(1, _BINS * _BINS + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
 
@@ -85,6 +95,17 @@ def signature(texts: pa.Array) -> pa.Array:
     )
 
 
+@F.arrow_udf(T.StructType().add("runs", T.ArrayType(T.LongType())).add("counts", T.ArrayType(T.IntegerType())))
+def _counted_runs(texts: pa.Array) -> pa.Array:
+    """A text's shingles, and how many of them lie in each part of the hash range."""
+    runs, counts = [], []
+    for words in word_hashes(texts.to_pylist()):
+        found = shingles(words)
+        runs.append(found.view(np.int64))
+        counts.append(np.bincount((found % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
+    return pa.StructArray.from_arrays([pa.array(runs, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))], ["runs", "counts"])
+
+
 @F.arrow_udf(T.BooleanType())
 def _alike(one: pa.Array, two: pa.Array, percent: pa.Array) -> pa.Array:
     """Whether two texts share at least ``percent`` of their joint shingles."""
@@ -141,36 +162,65 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return members.join(members.groupBy("key").agg(F.sum("n").alias("met")), "key").select("bucket", "key", "n_shingles", "met").checkpoint()
 
 
+def _common_runs(texts: DataFrame) -> DataFrame:
+    """(key, common): how many of a text's shingles some other text has too, by part of the hash range."""
+    counted = texts.select("key", _counted_runs("text").alias("c")).select("key", "c.*").checkpoint()
+    lone = counted.select("key", F.explode("runs").alias("run")).groupBy("run").agg(F.min("key").alias("key"), F.count("*").alias("n")).filter("n = 1")
+    part = F.pmod("run", F.lit(_PARTS)).cast("int")
+    by_part = lone.groupBy("key", part.alias("part")).agg(F.count("*").cast("int").alias("n"))
+    own = by_part.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("own"))
+    left = F.transform("counts", lambda count, i: count - F.coalesce(F.try_element_at("own", i), F.lit(0)))
+    return counted.select("key", "counts").join(own, "key", "left").select("key", left.alias("common"))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
+def _may_be_alike(shared: Column, percent: int) -> Column:
+    """Whether a member and its bucket's centre could be alike if they shared so many shingles."""
+    return 100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)
+
+
+def _of_several_components(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components: only these can hold a link that is still missing."""
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return compact_checkpoint(members.join(mixed.select("bucket"), "bucket"), _MEMBERS_PER_TASK)
+
+
 def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, component) of all documents that are linked with another one."""
     met = texts.join(buckets.select("key").distinct(), "key", "left_semi").checkpoint()
     links = buckets.sparkSession.createDataFrame([], "src long, dst long")
     components = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    open_, centres = buckets.withColumn("component", F.col("key")), 1
+    # ``reach`` is the most that a member can share with any other: at first, all its runs.
+    open_, centres = buckets.select("*", F.col("key").alias("component"), F.col("n_shingles").alias("reach")), 1
+    close, carried = _may_be_alike(F.least("reach", "c.reach"), percent), []
     while not open_.isEmpty():
         # A bucket's members are spread over ``centres`` parts.  Each part's centre is the member that
         # meets most others: copies of one text are closer to it than to each other.
         part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
-        stars = open_.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("met", "key", "component", "n_shingles")).alias("c"))
-        stars = stars.select("bucket", F.col("c.key").alias("centre"), F.col("c.component").alias("own"), F.col("c.n_shingles").alias("size"))
-        # Sets whose sizes differ by more can't share enough.
-        close = 100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")
+        centre = F.max(F.struct("met", "key", "component", "n_shingles", "reach", *carried)).alias("c")
+        stars = open_.groupBy("bucket", part.alias("part")).agg(centre).select("bucket", "c")
         pairs = (
             open_.join(stars, "bucket")
-            .filter((F.col("component") != F.col("own")) & close)
-            .select(F.greatest("key", "centre").alias("src"), F.least("key", "centre").alias("dst"))
+            .filter((F.col("component") != F.col("c.component")) & close)
+            .select(F.greatest("key", "c.key").alias("src"), F.least("key", "c.key").alias("dst"))
             .distinct()
         )
         new = compact_checkpoint(_confirmed(pairs, met, percent))
         if not new.isEmpty():
             known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
             components = star_components(known.union(new))
-        rest = open_.join(stars.select("bucket", F.col("centre").alias("key")), ["bucket", "key"], "left_anti").drop("component")
-        named = rest.join(components.withColumnRenamed("id", "key"), "key", "left").select(
-            "bucket", "key", "n_shingles", "met", F.coalesce("component", "key").alias("component")
-        )
-        # Only buckets with several components can hold a link that is still missing.
-        mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_ = compact_checkpoint(named.join(mixed.select("bucket"), "bucket"))
+        rest = open_.join(stars.select("bucket", "c.key"), ["bucket", "key"], "left_anti").drop("component")
+        named = rest.join(components.withColumnRenamed("id", "key"), "key", "left")
+        open_ = _of_several_components(named.withColumn("component", F.coalesce("component", "key")))
+        if centres == 1:
+            common = _common_runs(met.join(open_.select("key").distinct(), "key", "left_semi"))
+            reach = common.select("key", "common", _total(F.col("common")).alias("reach"))
+            able = open_.drop("reach").join(reach, "key").filter(100 * F.col("reach") >= percent * F.col("n_shingles"))
+            open_, carried = _of_several_components(able), ["common"]
+            # The sum over the parts costs more, so it comes after the bound above.
+            close &= _may_be_alike(_total(F.zip_with("common", "c.common", lambda a, b: F.least(a, b))), percent)
         centres *= _MORE_CENTRES
     return components

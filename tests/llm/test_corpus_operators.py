@@ -196,6 +196,9 @@ def test_near_duplicate_groups_equal_brute_force(spark):
                 copy[rng.randrange(len(copy))] = prose(rng, 1)
             texts.append(" ".join(copy).upper() if rng.random() < 0.2 else " ".join(copy))
         texts += [" ".join(base)] * 3
+    # One long passage in many texts: some are alike through it, most are not.
+    passage = prose(rng, 80)
+    texts += [f"{passage} {prose(rng, 2 + i)}" for i in range(40)]
     rng.shuffle(texts)
     docs = dict(enumerate(texts))
     got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, 1) for i, t in docs.items()], "doc_id long, text string, component long")))
