@@ -9,7 +9,7 @@ value meet in a bucket.
 Within a bucket, documents are compared with a few centres only (a star), not
 with each other.  A star can miss a link between two documents that are unlike
 its centre, so buckets that still hold several components go another round with
-eight times as many centres, without those that have been one, until none is left.
+64 times as many centres, without those that have been one, until none is left.
 Every pair that shares a bucket is thus compared, known to be connected, or ruled
 out by a bound.
 
@@ -39,7 +39,7 @@ RUN_WORDS = 5
 BANDS, ROWS = 48, 5
 _BINS = BANDS * ROWS
 #: How many times as many centres a bucket gets each round.
-_MORE_CENTRES = 8
+_MORE_CENTRES = 64
 #: Each of them may meet thousands of centres, so a task gets few.
 _MEMBERS_PER_TASK = 5_000
 #: Parts of the hash range in which runs are counted to bound what two documents share.
@@ -216,8 +216,8 @@ def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         named = rest.join(components.withColumnRenamed("id", "key"), "key", "left")
         open_ = _of_several_components(named.withColumn("component", F.coalesce("component", "key")))
         if centres == 1:
-            common = _common_runs(met.join(open_.select("key").distinct(), "key", "left_semi"))
-            reach = common.select("key", "common", _total(F.col("common")).alias("reach"))
+            met = met.join(open_.select("key").distinct(), "key", "left_semi").checkpoint()
+            reach = _common_runs(met).select("key", "common", _total(F.col("common")).alias("reach"))
             able = open_.drop("reach").join(reach, "key").filter(100 * F.col("reach") >= percent * F.col("n_shingles"))
             open_, carried = _of_several_components(able), ["common"]
             # The sum over the parts costs more, so it comes after the bound above.
