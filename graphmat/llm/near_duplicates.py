@@ -9,15 +9,18 @@ value meet in a bucket.
 Within a bucket, documents are compared with a few centres only (a star), not
 with each other.  A star can miss a link between two documents that are unlike
 its centre, so buckets that still hold several components go another round with
-64 times as many centres, without those that have been one, until none is left.
+eight times as many centres, without those that have been one, until none is left.
 Every pair that shares a bucket is thus compared, known to be connected, or ruled
 out by a bound.
 
 The bound serves buckets full of texts that share a long passage but are not alike.
-A run that no other open document has can't be in an intersection.  The other runs
-are counted in 64 parts of the hash range, and two documents share at most the
-smaller count of each part.  A pair that could not be alike even then is never
-formed; no link is lost by it.
+Each bin's minimum also gives two bits of a sketch.  Two texts' sketches differ in
+few places if the texts are alike, so Spark compares 64 bytes a document before it
+fetches any text.  The bound lies six standard deviations above what texts at the
+threshold differ in: about one such pair in a thousand million would be missed,
+far fewer than by the bands.  In a large group of edited copies, much of a text may
+be in no other open document.  Those runs can't be in an intersection, so after the
+first round a document that has too few others is done.
 """
 
 from __future__ import annotations
@@ -39,11 +42,13 @@ RUN_WORDS = 5
 BANDS, ROWS = 48, 5
 _BINS = BANDS * ROWS
 #: How many times as many centres a bucket gets each round.
-_MORE_CENTRES = 64
+_MORE_CENTRES = 8
 #: Each of them may meet thousands of centres, so a task gets few.
 _MEMBERS_PER_TASK = 5_000
-#: Parts of the hash range in which runs are counted to bound what two documents share.
-_PARTS = 64
+#: A task compares the whole texts of its pairs.
+_PAIRS_PER_TASK = 5_000
+#: 64-bit words that hold one bit of every bin.
+_PLANE = -(-_BINS // 64)
 #: For each bin, the order in which it looks for a filled bin to borrow from.
 _BORROW = np.argsort(mix(np.arange(1, _BINS * _BINS + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
 
@@ -57,7 +62,8 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(run_hashes(words, min(RUN_WORDS, len(words))))
 
 
-def _bands(sorted_hashes: np.ndarray) -> np.ndarray:
+def _minima(sorted_hashes: np.ndarray) -> np.ndarray:
+    """The least hash of every bin."""
     bins = ((sorted_hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     minima, filled = np.zeros(_BINS, np.uint64), np.zeros(_BINS, bool)
@@ -67,43 +73,54 @@ def _bands(sorted_hashes: np.ndarray) -> np.ndarray:
     if len(empty):
         order = _BORROW[empty]
         minima[empty] = minima[order[np.arange(len(empty)), filled[order].argmax(axis=1)]]
+    return minima
+
+
+def _bands(minima: np.ndarray) -> np.ndarray:
     table, band = minima.reshape(BANDS, ROWS), np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(ROWS):
         band = mix(band * np.uint64(0x9E3779B97F4A7C15) + table[:, row])
     return band.view(np.int64)
 
 
+def _sketch(minima: np.ndarray) -> np.ndarray:
+    """Two bits of every bin's minimum, as two planes of 64-bit words."""
+    # The bin's number goes in too, so that bins which borrowed the same minimum still differ.
+    bits = mix(minima + np.arange(1, _BINS + 1, dtype=np.uint64))
+    planes = np.zeros((2, 64 * _PLANE), np.uint8)
+    planes[:, :_BINS] = bits & np.uint64(1), bits >> np.uint64(63)
+    return np.packbits(planes).view(np.int64)
+
+
 @F.arrow_udf(
     T.StructType()
     .add("n_shingles", T.LongType())
     .add("same", T.BinaryType())
     .add("bands", T.ArrayType(T.LongType()))
+    .add("sketch", T.ArrayType(T.LongType()))
 )
 def signature(texts: pa.Array) -> pa.Array:
-    """The size of a text's shingle set, a digest that equal sets share, and its band values.
+    """The size of a text's shingle set, a digest that equal sets share, its band values and its sketch.
 
-    A null text and one without words have size 0, no digest and no bands."""
-    sizes, same, bands = [], [], []
+    A null text and one without words have size 0 and nothing else."""
+    sizes, same, bands, sketches = [], [], [], []
     for words in word_hashes(texts.to_pylist()):
         found = shingles(words)
         sizes.append(len(found))
         same.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-        bands.append(_bands(found) if len(found) else None)
+        minima = _minima(found) if len(found) else None
+        bands.append(None if minima is None else _bands(minima))
+        sketches.append(None if minima is None else _sketch(minima))
+    longs = pa.list_(pa.int64())
     return pa.StructArray.from_arrays(
-        [pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-        ["n_shingles", "same", "bands"],
+        [pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(bands, longs), pa.array(sketches, longs)],
+        ["n_shingles", "same", "bands", "sketch"],
     )
 
 
-@F.arrow_udf(T.StructType().add("runs", T.ArrayType(T.LongType())).add("counts", T.ArrayType(T.IntegerType())))
-def _counted_runs(texts: pa.Array) -> pa.Array:
-    """A text's shingles, and how many of them lie in each part of the hash range."""
-    runs, counts = [], []
-    for words in word_hashes(texts.to_pylist()):
-        found = shingles(words)
-        runs.append(found.view(np.int64))
-        counts.append(np.bincount((found % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
-    return pa.StructArray.from_arrays([pa.array(runs, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))], ["runs", "counts"])
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _runs(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(words).view(np.int64) for words in word_hashes(texts.to_pylist())], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.BooleanType())
@@ -123,6 +140,8 @@ def _alike(one: pa.Array, two: pa.Array, percent: pa.Array) -> pa.Array:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose texts are alike."""
+    named = pairs.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
+    texts = compact_checkpoint(texts.join(named, "key", "left_semi"), _PAIRS_PER_TASK)
     one = texts.select(F.col("key").alias("src"), F.col("text").alias("_one"))
     two = texts.select(F.col("key").alias("dst"), F.col("text").alias("_two"))
     return pairs.join(one, "src").join(two, "dst").filter(_alike("_one", "_two", F.lit(percent))).select("src", "dst")
@@ -154,32 +173,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, key, n_shingles, met): band values that several documents have, those
-    documents, and how many others each of them meets, over all its buckets."""
-    banded = signed.select("key", "n_shingles", F.explode("bands").alias("bucket"))
+    """(bucket, key, n_shingles, sketch, met): band values that several documents have,
+    those documents, and how many others each of them meets, over all its buckets."""
+    banded = signed.select("key", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
-    return members.join(members.groupBy("key").agg(F.sum("n").alias("met")), "key").select("bucket", "key", "n_shingles", "met").checkpoint()
-
-
-def _common_runs(texts: DataFrame) -> DataFrame:
-    """(key, common): how many of a text's shingles some other text has too, by part of the hash range."""
-    counted = texts.select("key", _counted_runs("text").alias("c")).select("key", "c.*").checkpoint()
-    lone = counted.select("key", F.explode("runs").alias("run")).groupBy("run").agg(F.min("key").alias("key"), F.count("*").alias("n")).filter("n = 1")
-    part = F.pmod("run", F.lit(_PARTS)).cast("int")
-    by_part = lone.groupBy("key", part.alias("part")).agg(F.count("*").cast("int").alias("n"))
-    own = by_part.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("own"))
-    left = F.transform("counts", lambda count, i: count - F.coalesce(F.try_element_at("own", i), F.lit(0)))
-    return counted.select("key", "counts").join(own, "key", "left").select("key", left.alias("common"))
+    met = members.groupBy("key").agg(F.sum("n").alias("met")).join(signed.select("key", "n_shingles", "sketch"), "key")
+    return members.drop("n").join(met, "key").checkpoint()
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+def _lone_runs(texts: DataFrame) -> DataFrame:
+    """(key, lone): how many of a text's shingles no other text has, if there are any."""
+    runs = texts.select("key", F.explode(_runs("text")).alias("run"))
+    lone = runs.groupBy("run").agg(F.min("key").alias("key"), F.count("*").alias("n")).filter("n = 1")
+    return lone.groupBy("key").agg(F.count("*").alias("lone"))
 
 
-def _may_be_alike(shared: Column, percent: int) -> Column:
-    """Whether a member and its bucket's centre could be alike if they shared so many shingles."""
-    return 100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)
+def _may_be_alike(percent: int) -> Column:
+    """Whether a member and its bucket's centre can be alike, by what they can share and by their sketches."""
+    mine, other = F.col("sketch"), F.col("c.sketch")
+    differ = sum(F.bit_count(mine[i].bitwiseXOR(other[i]).bitwiseOR(mine[i + _PLANE].bitwiseXOR(other[i + _PLANE]))) for i in range(_PLANE))
+    # Bins with different minima still agree in both bits one time in four.
+    odds = 0.75 * (1 - percent / 100)
+    most = int(_BINS * odds + 6 * (_BINS * odds * (1 - odds)) ** 0.5)
+    # ``reach`` is the most that a member can share with any other.
+    shared = F.least("reach", "c.reach")
+    return (100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)) & (differ <= most)
 
 
 def _of_several_components(members: DataFrame) -> DataFrame:
@@ -190,37 +209,33 @@ def _of_several_components(members: DataFrame) -> DataFrame:
 
 def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, component) of all documents that are linked with another one."""
-    met = texts.join(buckets.select("key").distinct(), "key", "left_semi").checkpoint()
     links = buckets.sparkSession.createDataFrame([], "src long, dst long")
     components = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    # ``reach`` is the most that a member can share with any other: at first, all its runs.
     open_, centres = buckets.select("*", F.col("key").alias("component"), F.col("n_shingles").alias("reach")), 1
-    close, carried = _may_be_alike(F.least("reach", "c.reach"), percent), []
     while not open_.isEmpty():
         # A bucket's members are spread over ``centres`` parts.  Each part's centre is the member that
-        # meets most others: copies of one text are closer to it than to each other.
+        # meets most others: copies of one text are closer to it than to each other.  Linked members
+        # come first: the others of their component need no comparison with them.
         part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
-        centre = F.max(F.struct("met", "key", "component", "n_shingles", "reach", *carried)).alias("c")
+        centre = F.max(F.struct((F.col("component") != F.col("key")).alias("linked"), "met", "key", "component", "n_shingles", "reach", "sketch")).alias("c")
         stars = open_.groupBy("bucket", part.alias("part")).agg(centre).select("bucket", "c")
-        pairs = (
+        pairs = compact_checkpoint(
             open_.join(stars, "bucket")
-            .filter((F.col("component") != F.col("c.component")) & close)
+            .filter((F.col("component") != F.col("c.component")) & _may_be_alike(percent))
             .select(F.greatest("key", "c.key").alias("src"), F.least("key", "c.key").alias("dst"))
-            .distinct()
+            .distinct(),
+            _PAIRS_PER_TASK,
         )
-        new = compact_checkpoint(_confirmed(pairs, met, percent))
-        if not new.isEmpty():
+        if not pairs.isEmpty():
             known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-            components = star_components(known.union(new))
+            components = star_components(known.union(_confirmed(pairs, texts, percent)))
         rest = open_.join(stars.select("bucket", "c.key"), ["bucket", "key"], "left_anti").drop("component")
         named = rest.join(components.withColumnRenamed("id", "key"), "key", "left")
         open_ = _of_several_components(named.withColumn("component", F.coalesce("component", "key")))
         if centres == 1:
-            met = met.join(open_.select("key").distinct(), "key", "left_semi").checkpoint()
-            reach = _common_runs(met).select("key", "common", _total(F.col("common")).alias("reach"))
-            able = open_.drop("reach").join(reach, "key").filter(100 * F.col("reach") >= percent * F.col("n_shingles"))
-            open_, carried = _of_several_components(able), ["common"]
-            # The sum over the parts costs more, so it comes after the bound above.
-            close &= _may_be_alike(_total(F.zip_with("common", "c.common", lambda a, b: F.least(a, b))), percent)
+            texts = texts.join(open_.select("key").distinct(), "key", "left_semi").checkpoint()
+            reach = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
+            able = open_.join(_lone_runs(texts), "key", "left").withColumn("reach", reach).drop("lone")
+            open_ = _of_several_components(able.filter(100 * F.col("reach") >= percent * F.col("n_shingles")))
         centres *= _MORE_CENTRES
     return components
