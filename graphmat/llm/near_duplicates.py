@@ -20,7 +20,9 @@ fetches any text.  The bound lies six standard deviations above what texts at th
 threshold differ in: about one such pair in a thousand million would be missed,
 far fewer than by the bands.  In a large group of edited copies, much of a text may
 be in no other open document.  Those runs can't be in an intersection, so after the
-first round a document that has too few others is done.
+first round a document that has too few others is done.  The others are counted in
+64 parts of the hash range, and two documents share at most the smaller count of each
+part, which rules out most pairs of copies with different edits.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ _MORE_CENTRES = 8
 _MEMBERS_PER_TASK = 5_000
 #: A task compares the whole texts of its pairs.
 _PAIRS_PER_TASK = 5_000
+#: Parts of the hash range in which runs are counted to bound what two documents share.
+_PARTS = 64
 #: 64-bit words that hold one bit of every bin.
 _PLANE = -(-_BINS // 64)
 #: For each bin, the order in which it looks for a filled bin to borrow from.
@@ -118,9 +122,15 @@ def signature(texts: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _runs(texts: pa.Array) -> pa.Array:
-    return pa.array([shingles(words).view(np.int64) for words in word_hashes(texts.to_pylist())], pa.list_(pa.int64()))
+@F.arrow_udf(T.StructType().add("runs", T.ArrayType(T.LongType())).add("counts", T.ArrayType(T.IntegerType())))
+def _counted_runs(texts: pa.Array) -> pa.Array:
+    """A text's shingles, and how many of them lie in each part of the hash range."""
+    runs, counts = [], []
+    for words in word_hashes(texts.to_pylist()):
+        found = shingles(words)
+        runs.append(found.view(np.int64))
+        counts.append(np.bincount((found % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
+    return pa.StructArray.from_arrays([pa.array(runs, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))], ["runs", "counts"])
 
 
 @F.arrow_udf(T.BooleanType())
@@ -164,8 +174,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     member = signed.select("key", "n_shingles", "same").join(classes, "same", "left").select(
         "key", "n_shingles", F.coalesce("first", "key").alias("first")
     )
-    buckets = _shared_buckets(signed.join(classes.select(F.col("first").alias("key")), "key", "left_semi"))
-    found = _linked(buckets, texts, percent).withColumnRenamed("id", "first")
+    firsts = signed.join(classes.select(F.col("first").alias("key")), "key", "left_semi")
+    found = _linked(_shared_buckets(firsts), signed, texts, percent).withColumnRenamed("id", "first")
     component = F.coalesce("component", "first")
     return member.join(found, "first", "left").select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), (F.col("key") == component).alias("kept")
@@ -173,20 +183,32 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, key, n_shingles, sketch, met): band values that several documents have,
-    those documents, and how many others each of them meets, over all its buckets."""
+    """(bucket, key, met): band values that several documents have, those documents,
+    and how many others each of them meets, over all its buckets."""
     banded = signed.select("key", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
-    met = members.groupBy("key").agg(F.sum("n").alias("met")).join(signed.select("key", "n_shingles", "sketch"), "key")
-    return members.drop("n").join(met, "key").checkpoint()
+    return members.drop("n").join(members.groupBy("key").agg(F.sum("n").alias("met")), "key").checkpoint()
 
 
-def _lone_runs(texts: DataFrame) -> DataFrame:
-    """(key, lone): how many of a text's shingles no other text has, if there are any."""
-    runs = texts.select("key", F.explode(_runs("text")).alias("run"))
+def _common_runs(texts: DataFrame) -> DataFrame:
+    """(key, common): how many of a text's shingles some other text has too, by part of the hash range."""
+    counted = compact_checkpoint(texts.select("key", _counted_runs("text").alias("c")).select("key", "c.*"), _PAIRS_PER_TASK)
+    runs = counted.select("key", F.explode("runs").alias("run"))
     lone = runs.groupBy("run").agg(F.min("key").alias("key"), F.count("*").alias("n")).filter("n = 1")
-    return lone.groupBy("key").agg(F.count("*").alias("lone"))
+    by_part = lone.groupBy("key", F.pmod("run", F.lit(_PARTS)).cast("int").alias("part")).agg(F.count("*").cast("int").alias("n"))
+    own = by_part.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("own"))
+    common = F.transform("counts", lambda count, i: count - F.coalesce(F.try_element_at("own", i), F.lit(0)))
+    return counted.select("key", "counts").join(own, "key", "left").select("key", common.alias("common"))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
+def _enough(shared: Column, percent: int) -> Column:
+    """Whether a member and its bucket's centre would be alike if they shared so many shingles."""
+    return 100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)
 
 
 def _may_be_alike(percent: int) -> Column:
@@ -197,8 +219,7 @@ def _may_be_alike(percent: int) -> Column:
     odds = 0.75 * (1 - percent / 100)
     most = int(_BINS * odds + 6 * (_BINS * odds * (1 - odds)) ** 0.5)
     # ``reach`` is the most that a member can share with any other.
-    shared = F.least("reach", "c.reach")
-    return (100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)) & (differ <= most)
+    return _enough(F.least("reach", "c.reach"), percent) & (differ <= most)
 
 
 def _of_several_components(members: DataFrame) -> DataFrame:
@@ -207,21 +228,26 @@ def _of_several_components(members: DataFrame) -> DataFrame:
     return compact_checkpoint(members.join(mixed.select("bucket"), "bucket"), _MEMBERS_PER_TASK)
 
 
-def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _linked(buckets: DataFrame, signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, component) of all documents that are linked with another one."""
     links = buckets.sparkSession.createDataFrame([], "src long, dst long")
     components = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    open_, centres = buckets.select("*", F.col("key").alias("component"), F.col("n_shingles").alias("reach")), 1
+    open_, centres = buckets.withColumn("component", F.col("key")), 1
+    # What the bounds need of each document.  It joins the members only to compare them, so that they stay small.
+    traits = signed.select("key", "n_shingles", F.col("n_shingles").alias("reach"), "sketch")
+    close = _may_be_alike(percent)
     while not open_.isEmpty():
         # A bucket's members are spread over ``centres`` parts.  Each part's centre is the member that
         # meets most others: copies of one text are closer to it than to each other.  Linked members
         # come first: the others of their component need no comparison with them.
         part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
-        centre = F.max(F.struct((F.col("component") != F.col("key")).alias("linked"), "met", "key", "component", "n_shingles", "reach", "sketch")).alias("c")
-        stars = open_.groupBy("bucket", part.alias("part")).agg(centre).select("bucket", "c")
+        first = F.max(F.struct((F.col("component") != F.col("key")).alias("linked"), "met", "key", "component")).alias("c")
+        stars = open_.groupBy("bucket", part.alias("part")).agg(first).select("bucket", "c.key", "c.component")
+        centre = stars.join(traits, "key").select("bucket", F.struct("component", *traits.columns).alias("c"))
         pairs = compact_checkpoint(
-            open_.join(stars, "bucket")
-            .filter((F.col("component") != F.col("c.component")) & _may_be_alike(percent))
+            open_.join(traits, "key")
+            .join(centre, "bucket")
+            .filter((F.col("component") != F.col("c.component")) & close)
             .select(F.greatest("key", "c.key").alias("src"), F.least("key", "c.key").alias("dst"))
             .distinct(),
             _PAIRS_PER_TASK,
@@ -229,13 +255,16 @@ def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         if not pairs.isEmpty():
             known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
             components = star_components(known.union(_confirmed(pairs, texts, percent)))
-        rest = open_.join(stars.select("bucket", "c.key"), ["bucket", "key"], "left_anti").drop("component")
+        rest = open_.join(stars.select("bucket", "key"), ["bucket", "key"], "left_anti").drop("component")
         named = rest.join(components.withColumnRenamed("id", "key"), "key", "left")
         open_ = _of_several_components(named.withColumn("component", F.coalesce("component", "key")))
         if centres == 1:
-            texts = texts.join(open_.select("key").distinct(), "key", "left_semi").checkpoint()
-            reach = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
-            able = open_.join(_lone_runs(texts), "key", "left").withColumn("reach", reach).drop("lone")
-            open_ = _of_several_components(able.filter(100 * F.col("reach") >= percent * F.col("n_shingles")))
+            texts = compact_checkpoint(texts.join(open_.select("key").distinct(), "key", "left_semi"), _PAIRS_PER_TASK)
+            common = _common_runs(texts).select("key", "common", _total(F.col("common")).alias("reach"))
+            able = traits.drop("reach").join(common, "key").filter(100 * F.col("reach") >= percent * F.col("n_shingles"))
+            traits = compact_checkpoint(able, _MEMBERS_PER_TASK)
+            open_ = _of_several_components(open_.join(traits.select("key"), "key", "left_semi"))
+            # Two documents share at most the smaller count of each part.
+            close &= _enough(_total(F.zip_with("common", "c.common", lambda a, b: F.least(a, b))), percent)
         centres *= _MORE_CENTRES
     return components
