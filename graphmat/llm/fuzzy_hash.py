@@ -1,16 +1,19 @@
 """Context-triggered piecewise hashing: fingerprints that survive local edits.
 
-A rolling hash over the last seven bytes decides where a chunk ends, so an edit
-moves only the boundaries next to it.  Each chunk gives one character of the
-signature.  A fingerprint holds the signatures at two neighbouring block sizes,
-because two versions of a text may differ enough in length to pick different
-ones; fingerprints are compared where their block sizes agree.
+A rolling hash over the last seven bytes decides where a chunk ends: where it is
+the greatest within half a block on either side.  An edit moves only the boundaries
+next to it, and boundaries are more than half a block apart even in a text whose
+passages recur, so a signature spans the whole text in even detail.  Each chunk
+gives one character of the signature.  A fingerprint holds the signatures at two
+neighbouring block sizes, because two versions of a text may differ enough in length
+to pick different ones; fingerprints are compared where their block sizes agree.
 """
 
 from __future__ import annotations
 
 import string
 import zlib
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,9 @@ from pyspark.sql import types as T
 
 #: Chunk hashes are written as one of these 64 characters.
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
-#: Characters per signature: the last one covers all that follows.
-_LENGTH = 64
+#: A text has at most this many blocks.  A chunk is about a block long and never less than
+#: half of one, but for the last, so a signature has at most twice as many characters.
+_BLOCKS = 64
 _CONTEXT, _SMALLEST_BLOCK = 7, 4
 
 
@@ -35,9 +39,26 @@ def _rolling(data: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint32(13))
 
 
-def _signature(data: bytes, ends: np.ndarray) -> str:
+def _peaks(rolled: np.ndarray, highest: np.ndarray, reach: int) -> list[int]:
+    """The positions after each hash that is the greatest within ``reach`` on either side.
+
+    ``highest`` has the maxima of all stretches of ``reach`` hashes, the first of
+    which ends before the text.  Of equal hashes within reach, as in a recurring
+    passage, the first counts, and then the next one out of its reach."""
+    n = len(rolled)
+    ends = (np.flatnonzero((rolled >= highest[:n]) & (rolled >= highest[reach + 1 : reach + 1 + n])) + 1).tolist()
+    if all(b - a > reach for a, b in zip(ends, ends[1:])):
+        return ends
+    kept, at = [], 0
+    while at < len(ends):
+        kept.append(ends[at])
+        at = bisect_right(ends, ends[at] + reach, at)
+    return kept
+
+
+def _signature(data: bytes, ends: list[int]) -> str:
     """One character per chunk; ``ends`` are the positions after each boundary."""
-    cuts = [0, *ends[: _LENGTH - 1].tolist()]
+    cuts = [0, *ends]
     if cuts[-1] < len(data):
         cuts.append(len(data))
     return "".join(_ALPHABET[zlib.crc32(data[a:b]) & 63] for a, b in zip(cuts, cuts[1:]))
@@ -48,16 +69,17 @@ def fingerprint_text(text: str) -> str:
     data = text.encode()
     rolled = _rolling(np.frombuffer(data, np.uint8).astype(np.uint32))
     block = _SMALLEST_BLOCK
-    while block * _LENGTH < len(data):
+    while block * _BLOCKS < len(data):
         block *= 2
-    while True:
-        ends = np.flatnonzero((rolled & np.uint32(block - 1)) == block - 1) + 1
-        # Too few boundaries for a telling signature: use finer blocks.
-        if block == _SMALLEST_BLOCK or len(ends) >= _LENGTH // 2:
-            break
-        block //= 2
-    wide = ends[(rolled[ends - 1] & np.uint32(2 * block - 1)) == 2 * block - 1]
-    return f"{block}:{_signature(data, ends)}:{_signature(data, wide)}"
+    # Maxima of stretches of 1, 2, 4 ... hashes, with room for a whole stretch before and after the text.
+    highest, span, signatures = np.zeros(len(data) + 2 * block + 1, np.uint32), 1, []
+    highest[block : block + len(data)] = rolled
+    for reach in (block // 2, block):
+        while span < reach:
+            np.maximum(highest[:-span], highest[span:], out=highest[:-span])
+            span *= 2
+        signatures.append(_signature(data, _peaks(rolled, highest[block - reach :], reach)))
+    return ":".join([str(block), *signatures])
 
 
 @F.arrow_udf(T.StringType())

@@ -159,6 +159,20 @@ def test_fingerprints_follow_edits(spark):
     assert all(0 <= r[c] <= 1 for r in got.values() for c in ("near_edited", "near_next"))
 
 
+def test_fingerprints_span_texts_whose_passages_recur(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(12):
+        # Half of the texts repeat a passage exactly, the others with a new number each time.
+        passage, other = prose(rng, 3 + 7 * i), prose(rng, 20_000)
+        text = "\n".join(passage + (f" {rng.random()}" if i % 2 else "") for _ in range(1000))
+        n = len(text)
+        rows.append((i, text, text[: n - n // 3] + other[: n // 3], text[: n // 20] + other[: n - n // 20]))
+    got = by_id(fuzzy_hash.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")))
+    for r in got.values():
+        assert 0.5 < r["near_edited"] < 0.8 and r["near_next"] < 0.2, r
+
+
 def brute_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc, text in texts.items():
