@@ -1,8 +1,8 @@
 """Find and mask secrets in texts: fixed patterns, and a trained model for the rest.
 
-Three patterns find secrets of known form.  Any other run of key characters that
-mixes letters and digits is a candidate, and the model decides on it together
-with the text around it.
+Three patterns find secrets of known form.  Whatever they leave of a run of key
+characters is a candidate if it mixes letters and digits, and the model decides on
+it together with the text around it.
 """
 
 from __future__ import annotations
@@ -39,14 +39,18 @@ def _pattern_spans(text: str) -> list[Span]:
 
 
 def _candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
-    """Runs of key characters with letters and digits that no pattern has touched."""
-    found, at = [], 0
+    """Runs of key characters with letters and digits, without the parts that the patterns found."""
+    found, at, taken = [], 0, sorted(taken)
     while digit := _DIGIT.search(text, at):
         start, at = digit.start(), _KEY_RUN.match(text, digit.start()).end()
         while start and text[start - 1] in _KEY_CHARACTERS:
             start -= 1
-        if at - start >= _SHORTEST and _LETTER.search(text, start, at) and not any(a < at and start < b for a, _, b in taken):
-            found.append((start, at))
+        if at - start < _SHORTEST:
+            continue
+        for a, _, b in [*(span for span in taken if span[0] < at and start < span[2]), (at, 0, at)]:
+            if a - start >= _SHORTEST and _LETTER.search(text, start, a) and _DIGIT.search(text, start, a):
+                found.append((start, a))
+            start = max(start, b)
     return found
 
 

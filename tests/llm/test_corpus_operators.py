@@ -136,6 +136,19 @@ def test_secrets_of_known_form_and_of_others(spark):
     assert masked[6]["text"] == "[SECRET]\"" and masked[8]["text"] == "bearer [SECRET] end"
 
 
+def test_secrets_joined_to_one_of_known_form(spark):
+    # All credentials here are made up.
+    access, key = "AKIA" + "A1" * 8, "q7Zt0pXw93LmVb82KdRs5Ty1hG6fJc4NnE8uWa3o"
+    texts = [f"{access}/{key}", f"key {key}/{access} end", f"{access}/{key}/{access}", f"{access}/short1", f"{access}/{'letters' * 4}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(secret_scan.secret_report(docs))
+    assert [got[i]["spans"] for i in range(5)] == [
+        "access:0:20,model:20:61", "model:4:45,access:45:65", "access:0:20,model:20:62,access:62:82", "access:0:20", "access:0:20",
+    ]
+    masked = by_id(docs.select("doc_id", secret_scan.mask_secrets(F.col("text")).alias("text")))
+    assert not any(key in r["text"] or access in r["text"] for r in masked.values())
+
+
 def test_secret_model_on_findings_it_has_not_seen():
     from graphmat.llm.secret_model import labelled_findings
 
