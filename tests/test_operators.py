@@ -177,7 +177,7 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     from graphmat.operators import components
 
     rounds, step = [], components._star
-    monkeypatch.setattr(components, "_star", lambda links: rounds.append(1) or step(links))
+    monkeypatch.setattr(components, "_star", lambda links, n_links: rounds.append(1) or step(links, n_links))
     links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(5000, 4000), (7, 7)], "src long, dst long")
     got = dict(map(tuple, components.star_components(links).collect()))
     assert got == {i: 0 for i in range(1001)} | {4000: 4000, 5000: 4000}
