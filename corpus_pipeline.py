@@ -35,13 +35,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target shares with whole documents.
+    """Bring the sources to their target shares with whole documents, in the order of the mix.
 
     A document appears once for each pass of the mix that takes at least half of
-    it: never, once or twice."""
-    taken = mixture.words_taken(docs).select("doc_id", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("_passes"))
-    repeated = docs.join(taken.filter("_passes > 0"), "doc_id")
-    return repeated.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes")))).select(*docs.columns)
+    it: never, once or twice.  It stands where the pass first fills a slot, so any
+    stretch of the output holds the sources in nearly their shares."""
+    mix, sizes = mixture.mix_sources(docs)
+    passes = mix.groupBy("doc_id", F.col("pass").alias("_pass")).agg(F.min("slot").alias("_slot"), F.sum("n_words").alias("_taken"))
+    whole = passes.join(sizes.select("doc_id", F.col("size").alias("_size")), "doc_id").filter("2 * _taken >= _size")
+    return docs.join(whole, "doc_id").orderBy("_slot", "doc_id", "_pass").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
