@@ -107,6 +107,7 @@ def mix_sources(
     key: str = "doc_id",
     source: str = "source",
     text: str = "text",
+    shuffle_by: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix and the sizes that it was made from.
 
@@ -115,10 +116,11 @@ def mix_sources(
     sizes have key, source, size, source_size and target.  A source gives its
     target, rounded, to the word; no document is used more than ``most`` times,
     rounded up, nor gives more words than that allows.  The shuffle depends on
-    key and ``seed`` only, so a rerun gives the same mix.  Documents without
+    ``seed`` and the column ``shuffle_by``, by default the key, so a rerun gives the
+    same mix.  Documents without
     words, and null texts, are in the sizes and not in the mix."""
     ensure_checkpointing(docs.sparkSession)
-    sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")).checkpoint()
+    sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(shuffle_by or key, F.lit(seed)).alias("shuffled")).checkpoint()
     targets = source_targets(sizes, weights, share, most).checkpoint()
     schedule = slot_schedule(targets, block_words).checkpoint()
     taken = F.round("target").cast("long")
@@ -126,8 +128,7 @@ def mix_sources(
     plans = targets.join(blocks, targets["source"].eqNullSafe(blocks["source"]), "left").select(
         targets["source"].alias("_source"), "source_size", "target", taken.alias("words"), "n_slots"
     )
-    shuffled = F.xxhash64("key", F.lit(seed))
-    stream = running_sums(sizes.withColumn("shuffled", shuffled), ["source"], F.shiftright("shuffled", 54), ["shuffled", "key"], {"start": "size"})
+    stream = running_sums(sizes, ["source"], F.shiftright("shuffled", 54), ["shuffled", "key"], {"start": "size"})
     placed = stream.join(plans, F.col("source").eqNullSafe(F.col("_source")))
     passes = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1))).alias("pass")).select(
         "source", "key", "pass", "words", "n_slots",

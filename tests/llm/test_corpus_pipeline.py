@@ -24,3 +24,16 @@ def test_mixed_documents_are_interleaved(spark):
     for n, source in enumerate(order, 1):
         so_far[source] += 1
         assert all(abs(so_far[s] - total[s] * n / len(order)) <= 5 for s in total), n
+
+
+def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (prose(rng, 300) for _ in range(5))
+    docs = documents(spark, [(None, "s", a), (None, "s", b), (3, "s", c), (3, "s", c), (3, "s", d), (None, "s", e), (8, "s", e), (5, "s", e)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(None, a), (None, b), (3, c), (3, d), (5, e)])
+    # The mix holds one and a half times all words, so each row stands there once or twice.
+    mixed = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect())
+    assert set(mixed) == {(None, a), (None, b), (3, c), (3, d), (5, e)}
+    assert set(mixed.values()) <= {1, 2} and 7 <= sum(mixed.values()) <= 8
