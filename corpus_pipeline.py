@@ -53,7 +53,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears once for each pass of the mix that takes at least half of
     it: never, once or twice.  It stands where the pass first fills a slot, so any
-    stretch of the output holds the sources in nearly their shares."""
+    stretch of the output holds the sources in nearly their shares.  A document
+    without words adds to no share and is left out."""
     rows = _numbered(spark, docs)
     # The shuffle must not depend on how rows were numbered, and rows without an id need one of their own.
     named = rows.withColumn("_name", F.coalesce("doc_id", F.xxhash64("text")))

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.test_corpus_operators import prose
+from tests.llm.test_corpus_operators import ODD_TEXTS, prose, words
 
 DOCS = "doc_id long, source string, text string, n_chars long"
 
@@ -37,3 +37,16 @@ def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark):
     mixed = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect())
     assert set(mixed) == {(None, a), (None, b), (3, c), (3, d), (5, e)}
     assert set(mixed.values()) <= {1, 2} and 7 <= sum(mixed.values()) <= 8
+
+
+def test_every_stage_takes_odd_rows(spark):
+    docs = documents(spark, [(i, None if i % 3 else "s", t) for i, t in enumerate(ODD_TEXTS)])
+    with_words = {i for i, t in enumerate(ODD_TEXTS) if words(t)}
+    got = {name: [r["doc_id"] for r in stage(spark, docs, "").collect()] for name, stage in corpus_pipeline.STAGES}
+    # None of these texts reads like prose.
+    assert got["quality rules"] == []
+    for name in ("secrets", "token ids"):
+        assert sorted(got[name]) == list(range(len(ODD_TEXTS))), name
+    # Two of them have the same words.
+    assert sorted(got["near-duplicates"]) == [i for i in range(len(ODD_TEXTS)) if i != ODD_TEXTS.index("x\n  y ")]
+    assert got["source mix"] and set(got["source mix"]) <= with_words
