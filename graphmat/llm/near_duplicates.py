@@ -38,9 +38,11 @@ from graphmat.operators.components import star_components
 from graphmat.session import compact_checkpoint, ensure_checkpointing
 
 RUN_WORDS = 5
-#: 48 bands of 5 bins: documents alike to 0.75 share no band with odds of about 2 in a million.
-BANDS, ROWS = 48, 5
-_BINS = BANDS * ROWS
+_BINS = 240
+#: A band has at most this many bins; more bands of fewer bins find documents that are less alike.
+_MOST_ROWS = 5
+#: Odds at which two documents that are just alike enough may share no band.
+_MISSED = 3e-6
 #: How many times as many centres a bucket gets each round.
 _MORE_CENTRES = 8
 #: Each of them may meet thousands of centres, so a task gets few.
@@ -76,9 +78,18 @@ def _minima(sorted_hashes: np.ndarray) -> np.ndarray:
     return minima
 
 
-def _bands(minima: np.ndarray) -> np.ndarray:
-    table, band = minima.reshape(BANDS, ROWS), np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in range(ROWS):
+def _rows_per_band(percent: int) -> int:
+    """The most bins a band can have if it is to find documents alike to ``percent``."""
+    for rows in range(_MOST_ROWS, 0, -1):
+        if (1 - (percent / 100) ** rows) ** (_BINS // rows) <= _MISSED:
+            return rows
+    raise ValueError(f"documents alike to only {percent} percent can't be found reliably")
+
+
+def _bands(minima: np.ndarray, rows: int) -> np.ndarray:
+    table = minima.reshape(-1, rows)
+    band = np.arange(1, len(table) + 1, dtype=np.uint64)
+    for row in range(rows):
         band = mix(band * np.uint64(0x9E3779B97F4A7C15) + table[:, row])
     return band.view(np.int64)
 
@@ -99,17 +110,18 @@ def _sketch(minima: np.ndarray) -> np.ndarray:
     .add("bands", T.ArrayType(T.LongType()))
     .add("sketch", T.ArrayType(T.LongType()))
 )
-def signature(texts: pa.Array) -> pa.Array:
+def signature(texts: pa.Array, rows: pa.Array) -> pa.Array:
     """The size of a text's shingle set, a digest that equal sets share, its band values and its sketch.
 
+    ``rows`` is the number of bins in a band.
     A null text and one without words have size 0 and nothing else."""
     sizes, same, bands, sketches = [], [], [], []
-    for words in word_hashes(texts.to_pylist()):
+    for words, n_rows in zip(word_hashes(texts.to_pylist()), rows.to_pylist()):
         found = shingles(words)
         sizes.append(len(found))
         same.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
         minima = _minima(found) if len(found) else None
-        bands.append(None if minima is None else _bands(minima))
+        bands.append(None if minima is None else _bands(minima, n_rows))
         sketches.append(None if minima is None else _sketch(minima))
     longs = pa.list_(pa.int64())
     return pa.StructArray.from_arrays(
@@ -154,10 +166,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     share at least ``percent`` of their union.  ``component_id`` is the smallest
     key that links reach, the document's own included; ``kept`` marks the document
     of that key.  Documents without words, and null texts, are linked with
-    nothing.  Keys must be distinct integers."""
+    nothing.  Keys must be distinct integers.  A ``percent`` below 6 is an error:
+    documents so unlike share too few minima to be found."""
     ensure_checkpointing(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    signed = texts.select("key", signature("text").alias("s")).select("key", "s.*").checkpoint()
+    signed = texts.select("key", signature("text", F.lit(_rows_per_band(percent))).alias("s")).select("key", "s.*").checkpoint()
 
     # Equal sets need no comparison: the smallest key stands for all of them.
     classes = signed.filter("same is not null").groupBy("same").agg(F.min("key").alias("first"))

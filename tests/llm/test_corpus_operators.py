@@ -186,7 +186,7 @@ def test_fingerprints_span_texts_whose_passages_recur(spark):
         assert 0.5 < r["near_edited"] < 0.8 and r["near_next"] < 0.2, r
 
 
-def brute_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def brute_groups(texts: dict[int, str | None], percent: int = 75) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc, text in texts.items():
         found = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -199,7 +199,7 @@ def brute_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
         return doc
 
     for a, b in itertools.combinations(sorted(texts), 2):
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             group[high] = low
     return {doc: (len(sets[doc]), root(doc)) for doc in texts}
@@ -233,6 +233,21 @@ def test_near_duplicate_groups_equal_brute_force(spark):
         assert tuple(got[doc]) == (doc, size, component, doc == component)
 
 
+def test_near_duplicates_at_a_lower_threshold(spark):
+    rng = random.Random(12)
+    docs = {}
+    for i in range(150):
+        # 104 of 200 distinct runs are shared.
+        shared = prose(rng, 108)
+        docs |= {2 * i: f"{shared} {prose(rng, 48)}", 2 * i + 1: f"{shared} {prose(rng, 48)}"}
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), percent=50)
+    got, expected = by_id(found), brute_groups(docs, 50)
+    assert sum(doc != component for doc, (_, component) in expected.items()) > 140
+    assert {doc: r["component_id"] for doc, r in got.items()} == {doc: component for doc, (_, component) in expected.items()}
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicate_groups(found.selectExpr("doc_id", "'' text"), percent=5)
+
+
 def brute_targets(sizes: dict, weights=(3, 1, 2), share=1.5, most=2) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
