@@ -1,48 +1,68 @@
-"""Encode texts space by space, remembering the ids of word pieces seen before.
+"""Encode texts part by part, remembering the ids of parts seen before.
 
-Byte-level tokenizers attach a single space to the word after it, so a text can
-be cut before each space and every piece encoded on its own.  Only where a space
-stands between other white space may a token span the cut; such a text is
-encoded whole.  Natural text repeats its words, so most pieces come from memory.
+Byte-level tokenizers cut a text by a pattern and encode every part on its own.
+Natural text repeats its words, so most parts come from memory.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
-#: A space with white space on both sides, or after white space at the end.
-_SPANNED_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: Characters of text that are split at a time, and pieces kept between groups of texts.
-_GROUP_CHARS, _MEMORY = 1_000_000, 1_000_000
+#: The published split pattern of the byte-level vocabularies that this package reads.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of text that are split at a time.
+_GROUP_CHARS = 1_000_000
+#: Bytes that a memory may fill, and what an entry takes beside its contents.
+_MEMORY_BYTES, _ENTRY_BYTES = 128 << 20, 200
+
+
+class Memory:
+    """What ``encode`` returned for strings, kept while they are in use.
+
+    Strings come in two generations.  When the newer one fills half of the
+    memory, it becomes the older one, and what is not used again before the next
+    change is forgotten."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most_bytes: int = _MEMORY_BYTES):
+        self._encode, self._most = encode, most_bytes // 2
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._size = 0
+
+    def recall(self, strings: set[str]) -> dict[str, bytes]:
+        """A mapping that holds the result for every one of ``strings``."""
+        known = self._newer
+        missing = strings - known.keys()
+        added = {s: self._older[s] for s in missing & self._older.keys()}
+        new = list(missing - added.keys())
+        added.update(zip(new, self._encode(new)))
+        known.update(added)
+        self._size += sum(map(len, added)) + sum(map(len, added.values())) + _ENTRY_BYTES * len(added)
+        if self._size > self._most:
+            self._older, self._newer, self._size = known, {}, 0
+        return known
 
 
 class PieceEncoder:
     """Turns texts into token ids, packed as little-endian 32-bit integers.
 
-    ``encode`` takes a list of strings and returns the packed ids of each."""
+    ``split`` cuts a text into the parts that the tokenizer treats separately;
+    ``encode`` takes a list of parts and returns the packed ids of each."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]):
+        self._split, self._memory = split, Memory(encode)
 
     def encode_texts(self, texts: list[str]) -> Iterator[bytes]:
         group, chars = [], 0
         for text in texts:
-            group.append(text)
+            group.append(self._split(text))
             chars += len(text)
             if chars >= _GROUP_CHARS:
-                yield from self._encode_group(group)
+                yield from self._join(group)
                 group, chars = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [[text] if _SPANNED_SPACE.search(text) else text.split(" ") for text in texts]
-        heads = self._encode([pieces.pop(0) for pieces in cut])
-        used = set().union(*cut)
-        new = list(used - self._known.keys())
-        if len(self._known) + len(new) > _MEMORY:
-            self._known = {piece: self._known[piece] for piece in used & self._known.keys()}
-        self._known.update(zip(new, self._encode([" " + piece for piece in new])))
-        for head, pieces in zip(heads, cut):
-            yield head + b"".join(map(self._known.__getitem__, pieces))
+        yield from self._join(group)
+
+    def _join(self, texts: list[list[str]]) -> Iterator[bytes]:
+        known = self._memory.recall(set().union(*texts)).__getitem__
+        for parts in texts:
+            yield b"".join(map(known, parts))
