@@ -17,18 +17,19 @@ Spark commits; a file that a lost executor left behind is in no manifest.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphmat.llm.pieces import PieceEncoder
+from graphmat.llm.pieces import SPLIT_PATTERN, PieceEncoder
 
 _END = b"BITS"
 _BLOCK_IDS = 1 << 16
@@ -37,11 +38,17 @@ _MANIFEST = "file string, first_doc long, n_docs long, n_ids long"
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Unsigned 32-bit ids, ``bits`` each, filled up to a whole byte at the end."""
+    if bits % 8 == 0:
+        return ids.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - bits // 8 :].tobytes()
     wide = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
     return np.packbits(wide[:, 32 - bits :]).tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, 4 - bits // 8 :] = np.frombuffer(data, np.uint8).reshape(-1, bits // 8)
+        return whole.view(">u4").ravel().astype("<u4")
     wide = np.zeros((count, 32), np.uint8)
     wide[:, 32 - bits :] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(-1, bits)
     return np.packbits(wide, axis=1).view(">u4").ravel().astype("<u4")
@@ -106,18 +113,35 @@ def read_documents(source) -> Iterator[tuple[int, int, np.ndarray]]:
         yield doc, start, held[: stop - start]
 
 
+def byte_alphabet() -> list[str]:
+    """The printable character that byte-level vocabularies write for each byte: itself if it is one."""
+    spare = iter(range(256, 512))
+    return [chr(b) if 33 <= b < 127 or 161 <= b < 256 and b != 173 else chr(next(spare)) for b in range(256)]
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> tuple[PieceEncoder, int]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+def library_encoder(tokenizer: str) -> tuple[PieceEncoder, int]:
+    """Encodes by a byte-level tokenizer, given as JSON; and the bits that its ids need.
+
+    The library merges each part of a text.  Cutting texts into parts and writing
+    their bytes as characters, which it does once for every text, happens here once
+    for every distinct part.  Strings of special tokens are ordinary text."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
+    tokenize, written = model.model.tokenize, dict(enumerate(byte_alphabet()))
+    # No text holds this byte, so it can stand between parts.
+    between = b"\xff"
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(parts: list[str]) -> list[bytes]:
+        if not parts:
+            return []
+        words = between.join([part.encode() for part in parts]).decode("latin-1").translate(written).split(written[0xFF])
+        ids = [[token.id for token in tokenize(word)] for word in words]
+        packed, stops = np.array(list(chain.from_iterable(ids)), "<u4").tobytes(), [0, *accumulate(4 * len(i) for i in ids)]
+        return [packed[start:stop] for start, stop in pairwise(stops)]
 
-    return PieceEncoder(encode), (model.get_vocab_size() - 1).bit_length()
+    return PieceEncoder(regex.compile(SPLIT_PATTERN).findall, encode), (model.get_vocab_size() - 1).bit_length()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
@@ -130,7 +154,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     other in any order.  Fails if the folder has a manifest already."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, bits = _encoder(tokenizer)
+        encoder, bits = library_encoder(tokenizer)
         store, base = fs.FileSystem.from_uri(folder)
         writer, end = None, np.array([end_id], "<u4").tobytes()
         for batch in batches:
@@ -153,7 +177,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids): every document of the files below ``folder``.
+    """(doc_id, start, n_tokens, ids): every document of the files below ``folder``, one task a file.
 
     ``start`` counts the token ids of all documents before it; ``ids`` are
     little-endian unsigned 32-bit integers."""
@@ -169,7 +193,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 with store.open_input_file(f"{base}/{name}") as source:
                     yield from _document_batches(read_documents(source), start)
 
-    return files.repartition(F.col("file")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # All rows come from one task, which deals them out in turn; a stated number of parts is kept.
+    return files.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _document_batches(docs: Iterator[tuple[int, int, np.ndarray]], start: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:

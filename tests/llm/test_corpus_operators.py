@@ -368,3 +368,12 @@ def test_empty_tables(spark, tmp_path):
         chat.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
     ]
     assert [df.count() for df in empty] == [0] * len(empty)
+
+
+@pytest.mark.parametrize("bits", [1, 5, 8, 13, 16, 17, 24, 32])
+def test_packed_ids_take_their_bits_and_read_back(bits):
+    ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype("<u4")
+    data = token_files.pack(ids, bits)
+    written = "".join(f"{i:0{bits}b}" for i in ids.tolist())
+    assert data == int(written.ljust(-(-len(written) // 8) * 8, "0"), 2).to_bytes(-(-len(written) // 8))
+    assert token_files.unpack(data, bits, len(ids)).tolist() == ids.tolist()
