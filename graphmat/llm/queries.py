@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphmat.llm import bpe, importance, mixture, near_duplicates, quality_rules, secret_scan, token_files, token_lengths
+from graphmat.llm import (
+    bpe, importance, lexical_search, mixture, near_duplicates, quality_rules, secret_scan, token_files, token_lengths, token_links, warc,
+)
 from graphmat.session import scratch_path
 from graphmat.sources.tables import table_path
 
@@ -80,3 +82,21 @@ def packed_token_files(spark: SparkSession, base: str) -> DataFrame:
     """Write every document's token ids to bit-packed files and read them back."""
     tokenizer = tokenizer_file("byte_bpe_50k.json").decode()
     return token_files.round_trip(read_corpus(spark, base), tokenizer, scratch_path(spark, "token-files"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_corpus(spark, base), read_corpus(spark, base, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every web page to WARC archives, equal ones once, and read the records back."""
+    warc.write_archives(read_corpus(spark, base, "pages"), folder := scratch_path(spark, "archives"))
+    return warc.page_records(warc.read_archives(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the ids of two tokenizers line up in every document, with a digest of the groups."""
+    both = token_links.TokenPair(tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    found = token_links.align_documents(read_corpus(spark, base), both)
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
