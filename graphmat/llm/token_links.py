@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -88,45 +89,58 @@ def _lengths(tokenizer: str, model: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.array([len(name) for name in names]), np.array([len(b) for b in _piece_bytes(SentencePieceProcessor(model_proto=model))])
 
 
+@lru_cache(maxsize=1)
+def _written_ids(n_ids: int) -> list[str]:
+    """Each id four times: a first token within and at the end of a group, and a second one likewise."""
+    return [f"{i}{mark}" for i in range(n_ids) for mark in ",|,;"]
+
+
 class TokenPair(NamedTuple):
     """A byte-level tokenizer as JSON, and a sentencepiece model that puts a space before each text."""
 
     tokenizer: str
     model: bytes
 
+    def widths(self) -> list[str]:
+        """The least numpy type that holds all ids of each vocabulary."""
+        return ["<u2" if len(lengths) <= 1 << 16 else "<u4" for lengths in _lengths(*self)]
+
     def encode(self, text: Column) -> Column:
-        """struct<a: array<int>, b: array<int>>: the ids of a text by both.
+        """struct<a: binary, b: binary>: the ids of a text by both, in the types that ``widths`` states.
 
         A text has no ids if it is null or empty, or if either tokenizer changes its
         bytes, as some do with unusual characters."""
 
-        @F.arrow_udf("struct<a: array<int>, b: array<int>>")
+        @F.arrow_udf("struct<a: binary, b: binary>")
         def both(texts: pa.Array) -> pa.Array:
             rows = [t or "" for t in texts.to_pylist()]
-            lengths = _lengths(*self)[0]
+            lengths, widths = _lengths(*self)[0], self.widths()
             packed = [], []
             pairs = zip(rows, library_encoder(self.tokenizer)[0].encode_texts([" " + t for t in rows]), _piece_encoder(self.model).encode_texts(rows))
             for row, a, b in pairs:
                 whole = row and _CHANGED not in b and lengths[np.frombuffer(a, "<i4")].sum() == 1 + len(row.encode())
-                packed[0].append(a if whole else b"")
-                packed[1].append(b if whole else b"")
-            return pa.StructArray.from_arrays([_lists(one) for one in packed], ["a", "b"])
+                for side, ids in enumerate((a, b)):
+                    packed[side].append(np.frombuffer(ids if whole else b"", "<i4").astype(widths[side]).tobytes())
+            return pa.StructArray.from_arrays([pa.array(one, pa.binary()) for one in packed], ["a", "b"])
 
         return both(text)
 
 
-def _lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+def _forget_encoders() -> None:
+    """Free what this worker remembers of words, once all texts are encoded."""
+    library_encoder.cache_clear()
+    _piece_encoder.cache_clear()
 
 
 class Alignment:
-    """The links and groups of some documents, given as lists of token ids of equal bytes."""
-
-    def __init__(self, a: pa.ListArray, b: pa.ListArray, lengths: tuple[np.ndarray, np.ndarray]):
-        self.sizes = [one.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) for one in (a, b)]
-        self.ids = [one.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for one in (a, b)]
-        self.ends = [np.cumsum(lengths[i][self.ids[i]]) for i in (0, 1)]
+    """The links and groups of some documents, whose columns a and b hold the ids that ``both`` encoded."""
+
+    def __init__(self, docs: pa.RecordBatch, both: TokenPair):
+        self._lengths, widths = _lengths(*both), both.widths()
+        rows = [docs.column(side).to_pylist() for side in "ab"]
+        self.ids = [np.frombuffer(b"".join(rows[i]), widths[i]).astype(np.int64) for i in (0, 1)]
+        self.sizes = [np.fromiter(map(len, rows[i]), np.int64, len(rows[i])) // int(widths[i][-1]) for i in (0, 1)]
+        self.ends = [np.cumsum(self._lengths[i][self.ids[i]]) for i in (0, 1)]
         both = np.sort(np.concatenate(self.ends), kind="stable")
         again = both[1:] == both[:-1]
         #: Where tokens of both end: the ends of groups.
@@ -159,20 +173,18 @@ class Alignment:
         for side in (0, 1):
             last = np.isin(self.ends[side], self.common, assume_unique=True) if side == 1 else np.append(group[0][1:] != group[0][:-1], True)[: len(group[0])]
             tokens[place[side]] = self.ids[side] * 4 + 2 * side + last
-        texts, codes = np.unique(tokens, return_inverse=True)
-        names = [f"{code >> 2}{',|,;'[code & 3]}" for code in texts.tolist()]
-        words = list(map(names.__getitem__, codes.tolist()))
+        words = list(map(_written_ids(max(map(len, self._lengths))).__getitem__, tokens.tolist()))
         stops = np.cumsum(self.sizes[0] + self.sizes[1]).tolist()
         return ["".join(words[start:stop])[:-1] for start, stop in zip([0, *stops], stops)]
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch (…, a, b) with a bounded number of tokens, or one document."""
-    held = np.cumsum(batch.column("a").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    held = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = held[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(held, before + _GROUP_TOKENS, side="right")))
+        stop = max(start + 1, int(np.searchsorted(held, before + 2 * _GROUP_TOKENS, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
@@ -191,10 +203,11 @@ def _count_links(tokens: DataFrame, both: TokenPair) -> DataFrame:
     """(part, pair, n): each task's number of links of every pair of ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_encoders()
         keys, counts, held = [], [], 0
         for batch in batches:
             for group in _groups(batch):
-                found, n = np.unique(Alignment(group.column("a"), group.column("b"), _lengths(*both)).pairs, return_counts=True)
+                found, n = np.unique(Alignment(group, both).pairs, return_counts=True)
                 keys.append(found)
                 counts.append(n)
                 held += len(found)
@@ -351,9 +364,10 @@ def align_documents(docs: DataFrame, both: TokenPair, key: str = "doc_id", text:
     counts, best = count_pairs(tokens, both)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_encoders()
         for batch in batches:
             for group in _groups(batch):
-                found = Alignment(group.column("a"), group.column("b"), _lengths(*both))
+                found = Alignment(group, both)
                 pairs, place = np.unique(found.pairs, return_inverse=True)
                 n = counts.look_up(pairs)
                 top = n == best[pairs & 0xFFFFFFFF]
