@@ -6,21 +6,19 @@ borrows from a bin that a fixed random order of its own reaches first (optimal
 densification).  Bins are combined to bands, and documents that share a band
 value meet in a bucket.
 
-Within a bucket, documents are compared with a few centres only (a star), not
-with each other.  A star can miss a link between two documents that are unlike
-its centre, so buckets that still hold several components go another round with
-eight times as many centres, without those that have been one, until none is left.
-Every pair that shares a bucket is thus compared, known to be connected, or ruled
-out by a bound.
-
-The bound serves buckets full of texts that share a long passage but are not alike.
-Each bin's minimum also gives two bits of a sketch.  Two texts' sketches differ in
-few places if the texts are alike, so Spark compares 64 bytes a document before it
-fetches any text.  The bound lies six standard deviations above what texts at the
-threshold differ in: about one such pair in a thousand million would be missed,
-far fewer than by the bands.  In a large group of edited copies, much of a text may
-be in no other open document.  Those runs can't be in an intersection, so after the
-first round a document that has too few others is done.
+Within a bucket, every document is compared with one centre only (a star), not with
+the others.  Each bin's minimum also gives two bits of a sketch.  Two texts' sketches
+differ in few places if the texts are alike, so Spark compares 64 bytes a document
+before it fetches any text.  The bound lies six standard deviations above what texts
+at the threshold differ in: about one such pair in a thousand million would be missed,
+far fewer than by the bands.
+
+A star can miss a link between two documents that are unlike its centre.  Buckets that
+then still hold several components are compared in full, but no pair of theirs becomes
+a row: documents that such buckets connect form a group, a group is dealt into blocks
+of bounded size, and each task compares the shingles of two blocks.  It reports no more
+links than it takes to connect them.  Every pair that shares a bucket is thus compared,
+known to be connected, or ruled out by the sketches.
 """
 
 from __future__ import annotations
@@ -35,6 +33,7 @@ from pyspark.sql import types as T
 
 from graphmat.llm.words import mix, run_hashes, word_hashes
 from graphmat.operators.components import star_components
+from graphmat.operators.skew import attach_groups
 from graphmat.session import compact_checkpoint, ensure_checkpointing
 
 RUN_WORDS = 5
@@ -43,10 +42,8 @@ _BINS = 240
 _MOST_ROWS = 5
 #: Odds at which two documents that are just alike enough may share no band.
 _MISSED = 3e-6
-#: How many times as many centres a bucket gets each round.
-_MORE_CENTRES = 8
-#: Each of them may meet thousands of centres, so a task gets few.
-_MEMBERS_PER_TASK = 5_000
+#: Documents and shingles in a block, on average; a task holds two blocks.
+_BLOCK_DOCS, _BLOCK_RUNS = 512, 500_000
 #: A task compares the whole texts of its pairs.
 _PAIRS_PER_TASK = 5_000
 #: 64-bit words that hold one bit of every bin.
@@ -173,16 +170,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id
     signed = texts.select("key", signature("text", F.lit(_rows_per_band(percent))).alias("s")).select("key", "s.*").checkpoint()
 
     # Equal sets need no comparison: the smallest key stands for all of them.
-    classes = signed.filter("same is not null").groupBy("same").agg(F.min("key").alias("first"))
-    member = signed.select("key", "n_shingles", "same").join(classes, "same", "left").select(
-        "key", "n_shingles", F.coalesce("first", "key").alias("first")
-    )
+    classes = signed.filter("same is not null").groupBy("same").agg(F.min("key").alias("first"), F.count("*").alias("n")).checkpoint()
     buckets = _shared_buckets(signed.join(classes.select(F.col("first").alias("key")), "key", "left_semi"))
     found = _linked(buckets, texts, percent).withColumnRenamed("id", "first")
-    component = F.coalesce("component", "first")
-    return member.join(found, "first", "left").select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"), (F.col("key") == component).alias("kept")
-    )
+    named = classes.join(found, "first", "left").select("same", "n", F.coalesce("component", "first").alias("component"))
+    member = attach_groups(signed.select("key", "n_shingles", "same"), named, "same", "n", "key", signed.count())
+    component = F.coalesce("component", "key")
+    return member.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), (F.col("key") == component).alias("kept"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -195,60 +189,101 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return members.drop("n").join(met, "key").checkpoint()
 
 
-def _lone_runs(texts: DataFrame) -> DataFrame:
-    """(key, lone): how many of a text's shingles no other text has, if there are any."""
-    runs = texts.select("key", F.explode(_runs("text")).alias("run"))
-    lone = runs.groupBy("run").agg(F.min("key").alias("key"), F.count("*").alias("n")).filter("n = 1")
-    return lone.groupBy("key").agg(F.count("*").alias("lone"))
-
-
 def _may_be_alike(percent: int) -> Column:
-    """Whether a member and its bucket's centre can be alike, by what they can share and by their sketches."""
+    """Whether a member and its bucket's centre can be alike, by their sizes and their sketches."""
     mine, other = F.col("sketch"), F.col("c.sketch")
     differ = sum(F.bit_count(mine[i].bitwiseXOR(other[i]).bitwiseOR(mine[i + _PLANE].bitwiseXOR(other[i + _PLANE]))) for i in range(_PLANE))
     # Bins with different minima still agree in both bits one time in four.
     odds = 0.75 * (1 - percent / 100)
     most = int(_BINS * odds + 6 * (_BINS * odds * (1 - odds)) ** 0.5)
-    # ``reach`` is the most that a member can share with any other.
-    shared = F.least("reach", "c.reach")
-    return (100 * shared >= percent * (F.col("n_shingles") + F.col("c.n_shingles") - shared)) & (differ <= most)
-
-
-def _of_several_components(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components: only these can hold a link that is still missing."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return compact_checkpoint(members.join(mixed.select("bucket"), "bucket"), _MEMBERS_PER_TASK)
+    sizes = F.col("n_shingles"), F.col("c.n_shingles")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= most)
 
 
 def _linked(buckets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(id, component) of all documents that are linked with another one."""
-    links = buckets.sparkSession.createDataFrame([], "src long, dst long")
-    components = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    open_, centres = buckets.select("*", F.col("key").alias("component"), F.col("n_shingles").alias("reach")), 1
-    while not open_.isEmpty():
-        # A bucket's members are spread over ``centres`` parts.  Each part's centre is the member that
-        # meets most others: copies of one text are closer to it than to each other.  Linked members
-        # come first: the others of their component need no comparison with them.
-        part = F.pmod(F.xxhash64("key", F.lit(centres)), F.lit(centres))
-        centre = F.max(F.struct((F.col("component") != F.col("key")).alias("linked"), "met", "key", "component", "n_shingles", "reach", "sketch")).alias("c")
-        stars = open_.groupBy("bucket", part.alias("part")).agg(centre).select("bucket", "c")
-        pairs = compact_checkpoint(
-            open_.join(stars, "bucket")
-            .filter((F.col("component") != F.col("c.component")) & _may_be_alike(percent))
-            .select(F.greatest("key", "c.key").alias("src"), F.least("key", "c.key").alias("dst"))
-            .distinct(),
-            _PAIRS_PER_TASK,
-        )
-        if not pairs.isEmpty():
-            known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-            components = star_components(known.union(_confirmed(pairs, texts, percent)))
-        rest = open_.join(stars.select("bucket", "c.key"), ["bucket", "key"], "left_anti").drop("component")
-        named = rest.join(components.withColumnRenamed("id", "key"), "key", "left")
-        open_ = _of_several_components(named.withColumn("component", F.coalesce("component", "key")))
-        if centres == 1:
-            texts = texts.join(open_.select("key").distinct(), "key", "left_semi").checkpoint()
-            reach = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
-            able = open_.join(_lone_runs(texts), "key", "left").withColumn("reach", reach).drop("lone")
-            open_ = _of_several_components(able.filter(100 * F.col("reach") >= percent * F.col("n_shingles")))
-        centres *= _MORE_CENTRES
-    return components
+    # The centre is the member that meets most others: copies of one text are closer to it than to each other.
+    stars = buckets.groupBy("bucket").agg(F.max(F.struct("met", "key", "n_shingles", "sketch")).alias("c"))
+    pairs = compact_checkpoint(
+        buckets.join(stars, "bucket")
+        .filter((F.col("key") != F.col("c.key")) & _may_be_alike(percent))
+        .select(F.greatest("key", "c.key").alias("src"), F.least("key", "c.key").alias("dst"))
+        .distinct(),
+        _PAIRS_PER_TASK,
+    )
+    links = _confirmed(pairs, texts, percent).checkpoint()
+    components = star_components(links)
+    rest = buckets.join(stars.select("bucket", "c.key"), ["bucket", "key"], "left_anti").select("bucket", "key")
+    open_ = rest.join(components.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    # Only buckets with several components can hold a link that is still missing.
+    mixed = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    open_ = compact_checkpoint(open_.join(mixed.select("bucket"), "bucket"))
+    if open_.isEmpty():
+        return components
+    return star_components(links.union(_links_in_groups(_groups_to_compare(open_), open_, texts, percent)))
+
+
+def _groups_to_compare(open_: DataFrame) -> DataFrame:
+    """(group, key): sets of documents that hold every pair which shares a bucket.
+
+    Near copies share many buckets, so the documents that these connect are compared
+    once, as one group.  Where that would take more comparisons than the buckets do,
+    as in a long chain of them, each bucket is a group."""
+    sizes = open_.groupBy("bucket").agg(F.min("key").alias("first"), F.count("*").cast("double").alias("n"))
+    named = open_.select("bucket", "key").join(sizes, "bucket")
+    chains = compact_checkpoint(star_components(named.select(F.col("key").alias("src"), F.col("first").alias("dst"))).toDF("key", "chain"))
+    separate = sizes.join(chains.withColumnRenamed("key", "first"), "first").groupBy("chain").agg(F.sum(F.col("n") * F.col("n")).alias("separate"))
+    joint = chains.groupBy("chain").agg(F.count("*").cast("double").alias("n")).join(separate, "chain")
+    as_one = joint.select("chain", (F.col("n") * F.col("n") <= F.col("separate")).alias("as_one"))
+    whole = chains.join(as_one.filter("as_one"), "chain").select(F.struct(F.lit(0).alias("kind"), F.col("chain").alias("id")).alias("group"), "key")
+    parts = chains.join(as_one.filter("not as_one"), "chain").join(open_.select("bucket", "key"), "key")
+    return whole.union(parts.select(F.struct(F.lit(1).alias("kind"), F.col("bucket").alias("id")).alias("group"), "key"))
+
+
+def _links_in_groups(groups: DataFrame, open_: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): enough links to connect all documents of a group that are alike."""
+    docs = open_.select("key", "component").distinct()
+    runs = compact_checkpoint(texts.join(docs, "key").select("key", "component", _runs("text").alias("runs")), _PAIRS_PER_TASK)
+    members = groups.join(runs.select("key", F.size("runs").alias("n_runs")), "key").checkpoint()
+    blocks = F.greatest(F.ceil(F.count("*") / _BLOCK_DOCS), F.ceil(F.sum("n_runs") / _BLOCK_RUNS)).cast("int")
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), blocks.alias("blocks"))
+    dealt = attach_groups(members.select("group", "key"), sizes, "group", "n", "key", members.count())
+    # Each block meets itself and every other one once.
+    mine = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    dealt = dealt.select("group", "key", mine.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("group", "key", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        lists = group.column("runs").combine_chunks()
+        sets = [one.values.to_numpy().view(np.uint64) for one in lists]
+        first = group.column("block").to_numpy() == group.column("one").to_numpy()
+        second = group.column("block").to_numpy() == group.column("two").to_numpy()
+        found = _connecting(sets, group.column("component").to_numpy(), np.flatnonzero(first), np.flatnonzero(second), percent)
+        keys = group.column("key").to_numpy()
+        return pa.table({"src": keys[[a for a, _ in found]], "dst": keys[[b for _, b in found]]}, pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
+
+    return dealt.join(runs, "key").groupBy("group", "one", "two").applyInArrow(compare, "src long, dst long")
+
+
+def _connecting(sets: list[np.ndarray], component: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places (a, b), a of ``left`` and b of ``right``, of sets that are alike, as many as
+    it takes to connect them where ``component`` does not."""
+    sizes = np.array([len(one) for one in sets])
+    # For every shingle of the right side, the documents that hold it stand in a row.
+    shingle = np.concatenate([sets[i] for i in right])
+    order = np.argsort(shingle, kind="stable")
+    shingle, holder = shingle[order], np.repeat(np.arange(len(right)), sizes[right])[order]
+    label, links = np.unique(component, return_inverse=True)[1], []
+    for a in left.tolist():
+        if (label[right] == label[a]).all():
+            continue
+        start, stop = (np.searchsorted(shingle, sets[a], side) for side in ("left", "right"))
+        n = stop - start
+        rows = np.arange(n.sum()) + np.repeat(start - (np.cumsum(n) - n), n)
+        shared = np.bincount(holder[rows], minlength=len(right))
+        alike = right[100 * shared >= percent * (sizes[a] + sizes[right] - shared)]
+        for other in np.unique(label[alike]).tolist():
+            if other != label[a]:
+                links.append((a, int(alike[label[alike] == other][0])))
+                label[label == other] = label[a]
+    return links

@@ -205,7 +205,9 @@ def brute_groups(texts: dict[int, str | None], percent: int = 75) -> dict[int, t
     return {doc: (len(sets[doc]), root(doc)) for doc in texts}
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates._BLOCK_DOCS, 7])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_DOCS", block)
     rng = random.Random(11)
     texts: list[str | None] = list(ODD_TEXTS) + ["One two three", "one TWO three", "É a", "é a"]
     for size in (12, 40, 150, 600):
