@@ -40,14 +40,21 @@ def _pattern_spans(text: str) -> list[Span]:
 
 def _candidates(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     """Runs of key characters with letters and digits, without the parts that the patterns found."""
-    found, at, taken = [], 0, sorted(taken)
+    found, at, taken, next_ = [], 0, sorted(taken), 0
+    near: list[Span] = []
     while digit := _DIGIT.search(text, at):
         start, at = digit.start(), _KEY_RUN.match(text, digit.start()).end()
         while start and text[start - 1] in _KEY_CHARACTERS:
             start -= 1
         if at - start < _SHORTEST:
             continue
-        for a, _, b in [*(span for span in taken if span[0] < at and start < span[2]), (at, 0, at)]:
+        # Both go from left to right, so each span is looked at only while runs are near it.
+        near = [span for span in near if start < span[2]]
+        while next_ < len(taken) and taken[next_][0] < at:
+            if start < taken[next_][2]:
+                near.append(taken[next_])
+            next_ += 1
+        for a, _, b in [*near, (at, 0, at)]:
             if a - start >= _SHORTEST and _LETTER.search(text, start, a) and _DIGIT.search(text, start, a):
                 found.append((start, a))
             start = max(start, b)
