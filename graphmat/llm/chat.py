@@ -37,11 +37,15 @@ def _messages(column: str, role: str, text: str) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """A record layout: the field paths that it fills, and its turns."""
+    """A record layout: the field paths that it fills, and its turns.
+
+    A layout with one row per turn names the column with the turn's number.  Any of
+    its fields may be null, so a table with these fields has that layout throughout."""
 
     name: str
     paths: tuple[str, ...]
     turns: Callable[[], Column]
+    number: str | None = None
 
     @property
     def columns(self) -> set[str]:
@@ -61,9 +65,8 @@ LAYOUTS = (
     ),
     Layout("messages", ("messages.role", "messages.content"), lambda: _messages("messages", "role", "content")),
     Layout("exchanges", ("conversations.from", "conversations.value"), lambda: _messages("conversations", "from", "value")),
+    Layout("turn rows", ("turn", "role", "text"), lambda: F.array(F.struct("role", "text")), number="turn"),
 )
-#: A table that holds one row per turn already.
-TURN_ROWS = ("turn", "role", "text")
 
 
 def fingerprint(paths) -> str:
@@ -88,23 +91,25 @@ def canonical_turns(records: DataFrame, key: str) -> DataFrame:
     no layout keeps one row with null turn, role, text and layout, so it can be
     counted and looked at."""
     present = set(field_paths(records.schema))
-    if fingerprint(present & set(TURN_ROWS)) == fingerprint(TURN_ROWS):
-        return records.select(key, "turn", "role", "text", F.lit("turn rows").alias("layout"))
     usable = [layout for layout in LAYOUTS if set(layout.paths) <= present]
+    by_turn = {column for layout in usable if layout.number for column in layout.columns}
     by_column: dict[str, list[str]] = {}
     for path in sorted({p for layout in usable for p in layout.paths}):
         by_column.setdefault(path.split(".")[0], []).append(path)
-    filled = [F.when(F.col(c).isNotNull(), F.lit("|".join(paths))) for c, paths in sorted(by_column.items())]
+    filled = [F.when(F.lit(c in by_turn) | F.col(c).isNotNull(), F.lit("|".join(paths))) for c, paths in sorted(by_column.items())]
     own = F.sha2(F.concat_ws("|", *filled), 256) if filled else F.lit(None).cast("string")
-    name, turns = F.lit(None).cast("string"), F.lit(None).cast(_TURNS)
+    name, turns, number = F.lit(None).cast("string"), F.lit(None).cast(_TURNS), F.col("_place").cast("long")
     for layout in usable:
         matches = F.col("_fingerprint") == fingerprint(layout.paths)
         name = F.when(matches, F.lit(layout.name)).otherwise(name)
         turns = F.when(matches, layout.turns().cast(_TURNS)).otherwise(turns)
+        if layout.number:
+            number = F.when(F.col("layout") == layout.name, F.col("_number")).otherwise(number)
+    numbers = [F.col(layout.number).cast("long") for layout in usable if layout.number] or [F.lit(None).cast("long")]
     return (
         records.withColumn("_fingerprint", own)
-        .select(key, name.alias("layout"), F.posexplode_outer(turns).alias("turn", "_turn"))
-        .select(key, F.col("turn").cast("long").alias("turn"), "_turn.role", "_turn.text", "layout")
+        .select(key, name.alias("layout"), numbers[0].alias("_number"), F.posexplode_outer(turns).alias("_place", "_turn"))
+        .select(key, number.alias("turn"), "_turn.role", "_turn.text", "layout")
     )
 
 
