@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphmat.llm.running import running_sums
+from graphmat.operators.skew import attach_groups
 from graphmat.session import ensure_checkpointing
 
 #: The golden ratio's fraction to 15 digits.
@@ -84,6 +85,11 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     return ranked.select("source", "slot", "rank")
 
 
+def _name_of(source: str) -> Column:
+    """A source as a value that is never null and differs between all sources, null included."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+
+
 def _block_at(word: Column) -> Column:
     """The block that holds a word, if ``words`` are cut into ``n_slots`` blocks whose
     lengths differ by one at most, the longer ones first."""
@@ -125,11 +131,14 @@ def mix_sources(
     schedule = slot_schedule(targets, block_words).checkpoint()
     taken = F.round("target").cast("long")
     blocks = schedule.groupBy("source").agg(F.count("*").alias("n_slots"))
-    plans = targets.join(blocks, targets["source"].eqNullSafe(blocks["source"]), "left").select(
-        targets["source"].alias("_source"), "source_size", "target", taken.alias("words"), "n_slots"
+    counts = sizes.groupBy("source").agg(F.count("*").alias("n_docs"))
+    plans = (
+        targets.join(blocks.withColumnRenamed("source", "_blocks"), F.col("source").eqNullSafe(F.col("_blocks")), "left")
+        .join(counts.withColumnRenamed("source", "_counts"), F.col("source").eqNullSafe(F.col("_counts")))
+        .select(_name_of("source").alias("_name"), "source_size", "target", taken.alias("words"), "n_slots", "n_docs")
     )
-    stream = running_sums(sizes, ["source"], F.shiftright("shuffled", 54), ["shuffled", "key"], {"start": "size"})
-    placed = stream.join(plans, F.col("source").eqNullSafe(F.col("_source")))
+    planned = attach_groups(sizes.withColumn("_name", _name_of("source")), plans, "_name", "n_docs", "key", sizes.count()).drop("_name")
+    placed = running_sums(planned, ["source"], F.shiftright("shuffled", 54), ["shuffled", "key"], {"start": "size"})
     passes = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1))).alias("pass")).select(
         "source", "key", "pass", "words", "n_slots",
         (F.col("start") + F.col("pass") * F.col("source_size")).alias("first"),
@@ -142,16 +151,15 @@ def mix_sources(
     mix = pieces.join(at, F.col("source").eqNullSafe(F.col("_source")) & (F.col("rank") == F.col("_rank"))).select(
         "slot", "source", F.col("key").alias(key), "pass", (begin - F.col("first")).alias("first_word"), (end - begin).alias("n_words")
     )
-    described = sizes.join(plans, F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("key").alias(key), "source", "size", "source_size", "target"
-    )
+    described = planned.select(F.col("key").alias(key), "source", "size", "source_size", "target")
     return mix, described
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """(doc_id, size, source_size, target, taken): the words that the mix takes of every document."""
+    """(doc_id, size, source_size, target, taken, first_slot): the words that the mix takes of
+    every document, and the first slot of the schedule that holds some of them."""
     mix, sizes = mix_sources(docs, **options)
-    taken = mix.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n_words").alias("taken"))
+    taken = mix.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return sizes.join(taken, F.col("doc_id") == F.col("_doc"), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -379,3 +380,25 @@ def test_packed_ids_take_their_bits_and_read_back(bits):
     written = "".join(f"{i:0{bits}b}" for i in ids.tolist())
     assert data == int(written.ljust(-(-len(written) // 8) * 8, "0"), 2).to_bytes(-(-len(written) // 8))
     assert token_files.unpack(data, bits, len(ids)).tolist() == ids.tolist()
+
+
+def test_secret_search_takes_time_in_proportion_to_the_text():
+    # Made-up keys: a long log that is full of them.
+    log = "".join(f"token={i:x}a1b2c3d4e5f6 id{i}x9y8z7w6v5u4t3s2\n" for i in range(50_000))
+    spans = secret_scan._pattern_spans(log)
+    start = time.process_time()
+    found = secret_scan._candidates(log, spans)
+    assert len(spans) == len(found) == 50_000
+    assert time.process_time() - start < 10
+
+
+def test_mix_reports_where_documents_first_stand(spark):
+    docs = spark.createDataFrame([(i, "w " * 700, "big" if i % 3 else "small") for i in range(60)], "doc_id long, text string, source string")
+    mix, _ = mixture.mix_sources(docs)
+    first = {r["doc_id"]: r["slot"] for r in mix.groupBy("doc_id").agg(F.min("slot").alias("slot")).collect()}
+    got = mixture.words_taken(docs).collect()
+    assert {r["doc_id"]: r["first_slot"] for r in got if r["taken"]} == first
+    # The schedule puts both sources into any long stretch of slots.
+    source = {r["slot"]: r["source"] for r in mix.select("slot", "source").distinct().collect()}
+    slots = sorted(source)
+    assert all(len({source[s] for s in slots[i : i + 8]}) == 2 for i in range(1, len(slots) - 8))
