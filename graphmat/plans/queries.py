@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphmat import streaming
-from graphmat.operators import approx, degree, matrix, partition, relational, traversal
+from graphmat.operators import approx, degree, matrix, partition, relational, traversal, triangles
 from graphmat.plans import jobs
 from graphmat.session import ensure_checkpointing, scratch_path
 from graphmat.sources import sinks, text
@@ -292,6 +292,11 @@ def weakly_connected_components(spark: SparkSession, base: str) -> DataFrame:
     return traversal.weakly_connected_components(read_table(spark, base, "arcs").select("src", "dst"))
 
 
+def clustering_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbours, triangles and local clustering of every vertex of the arc table."""
+    return triangles.clustering_coefficients(read_table(spark, base, "arcs").select("src", "dst"))
+
+
 def single_source_hop_distance(spark: SparkSession, base: str) -> DataFrame:
     """Directed hop distance from the hub vertex 1."""
     return traversal.hop_distance(_arcs_edges(spark, base), source=1)
