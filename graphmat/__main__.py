@@ -6,15 +6,22 @@
     spark-submit graphmat/__main__.py join EMPLOYEES DEPARTMENTS OUTPUT
     spark-submit graphmat/__main__.py means PAIRS OUTPUT
 
+``python -m graphmat`` takes the same arguments on one machine.
 Inputs are comma-separated text.  A program never overwrites its output.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+if __package__ in (None, ""):
+    # Started as a file, as spark-submit does: only the package's own folder is on the path.
+    sys.path[0] = str(Path(__file__).resolve().parent.parent)
+
 from graphmat.plans import jobs
 
 PROGRAMS = {
