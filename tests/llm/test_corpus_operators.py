@@ -402,3 +402,13 @@ def test_mix_reports_where_documents_first_stand(spark):
     source = {r["slot"]: r["source"] for r in mix.select("slot", "source").distinct().collect()}
     slots = sorted(source)
     assert all(len({source[s] for s in slots[i : i + 8]}) == 2 for i in range(1, len(slots) - 8))
+
+
+def test_documents_that_share_a_bucket_are_in_one_group(spark):
+    # A long chain of small buckets stays apart; ten documents that share six buckets are one group.
+    members = [(b, d) for b in range(40) for d in (b, b + 1)] + [(100 + b, 200 + d) for b in range(6) for d in range(10)]
+    groups = near_duplicates._groups_to_compare(spark.createDataFrame(members, "bucket long, key long")).collect()
+    together = defaultdict(set)
+    for row in groups:
+        together[tuple(row["group"])].add(row["key"])
+    assert sorted(map(sorted, together.values())) == [[b, b + 1] for b in range(40)] + [list(range(200, 210))]
