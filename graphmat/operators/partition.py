@@ -14,12 +14,13 @@ Two forms are offered:
   joins the newest level with the edges (older levels already offered their seed
   to all their neighbours at a smaller depth, so resending cannot change the
   result), keeps the smallest seed per target, and removes vertices already
-  reached with an anti-join.  Each level is written as a typed stage and read
-  back, so the plan of a round is a handful of scans whatever the round number,
-  and an executor loss never needs more than the current round recomputed.
-  A round log next to the levels records finished rounds; a rerun over the same
-  stage resumes after the last finished round.  The search stops early when a
-  round reaches no new vertex.
+  reached with an anti-join.  The links are stored once in buckets of their
+  source, so no round shuffles them.  Each level is written as a typed stage, and
+  after every eighth round all levels are merged into one table.  A round thus
+  reads few stored tables, and an executor loss never needs more than the current
+  round recomputed.  A round log next to the levels records finished rounds; a
+  rerun over the same stage resumes after the last finished round.  The search
+  stops early when a round reaches no new vertex.
 
 The tie rule uses ``min(struct(depth, centroid))`` (or ``min(centroid)`` within
 one level): the smallest nearest seed of a vertex is the smallest of the
@@ -33,6 +34,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphmat.operators.links import stored_links
+from graphmat.operators.skew import attach_groups
 from graphmat.session import ensure_checkpointing, scratch_path
 
 STATE_SCHEMA = T.StructType(
@@ -119,24 +122,42 @@ def cluster_sizes(state: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ whole search
 
+#: Rounds after which the stored levels are merged into one table.
+_MERGE_EVERY = 8
+
 
 def _round_path(stage: str, depth: int) -> str:
     return f"{stage}/round-{depth:05d}"
 
 
+def _log_rounds(spark: SparkSession, stage: str, rows: DataFrame, depth: int, assigned: int) -> None:
+    # Literals over a range stay in the JVM; rows made in Python would start a worker every round.
+    entry = rows.select(F.lit(depth).cast("int").alias("depth"), F.lit(assigned).cast("long").alias("assigned"))
+    entry.coalesce(1).write.mode("append").parquet(f"{stage}/rounds")
+
+
 def _finished_rounds(spark: SparkSession, stage: str) -> dict[int, int]:
     """The round log of ``stage``; an empty log is created first, so a fresh stage reads as empty."""
-    log = f"{stage}/rounds"
-    spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(log)
-    rows = spark.read.schema(_LOG_SCHEMA).parquet(log).collect()
+    _log_rounds(spark, stage, spark.range(0), 0, 0)
+    rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{stage}/rounds").collect()
     return {int(r["depth"]): int(r["assigned"]) for r in rows}
 
 
-def _read_rounds(spark: SparkSession, stage: str, depths: list[int]) -> DataFrame:
-    paths = [_round_path(stage, d) for d in depths]
+def _merged_path(stage: str, depth: int) -> str:
+    return f"{stage}/up-to-{depth:05d}"
+
+
+def _read_levels(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
+def _reached(spark: SparkSession, stage: str, depth: int) -> DataFrame:
+    """All levels up to the finished round ``depth``."""
+    merged = max(depth - 1, 0) // _MERGE_EVERY * _MERGE_EVERY
+    first = _merged_path(stage, merged) if merged else _round_path(stage, 0)
+    return _read_levels(spark, first, *(_round_path(stage, d) for d in range(merged + 1, depth + 1)))
+
+
 def search_edges(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs with both ends known: multiplicity is irrelevant to reachability."""
     return edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
@@ -162,7 +183,6 @@ def nearest_seed_search(
     if max_depth is not None:  # a stage may hold deeper rounds of an earlier search
         done = {depth: assigned for depth, assigned in done.items() if depth <= max_depth}
     stage = stage or scratch_path(spark, "nearest-seed-search")
-    links = None
 
     def commit(depth: int, level: DataFrame) -> int:
         path = _round_path(stage, depth)
@@ -171,9 +191,7 @@ def nearest_seed_search(
             rows, F.count(F.lit(1)).alias("assigned")
         ).write.mode("overwrite").parquet(path)
         assigned = int(rows.get["assigned"])
-        spark.createDataFrame([(depth, assigned)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{stage}/rounds"
-        )
+        _log_rounds(spark, stage, spark.range(1), depth, assigned)
         done[depth] = assigned
         return assigned
 
@@ -181,20 +199,24 @@ def nearest_seed_search(
         commit(0, seeds.select("id").distinct().select("id", F.col("id").alias("centroid"), F.lit(0).alias("depth")))
 
     depth = max(done)
-    while done[depth] > 0 and (max_depth is None or depth < max_depth):
-        depth += 1
-        if links is None:
-            links = search_edges(edges).checkpoint()
-        frontier = _read_rounds(spark, stage, [depth - 1])
-        reached = _read_rounds(spark, stage, list(range(depth))).select("id")
-        offers = frontier.join(links, frontier["id"] == links["src"]).select(
-            links["dst"].alias("id"), frontier["centroid"]
-        )
-        best = offers.groupBy("id").agg(F.min("centroid").alias("centroid"))
-        fresh = best.join(reached, "id", "left_anti").withColumn("depth", F.lit(depth))
-        commit(depth, fresh)
-
-    return _read_rounds(spark, stage, sorted(d for d in done if d <= depth))
+
+    def unfinished() -> bool:
+        return done[depth] > 0 and (max_depth is None or depth < max_depth)
+
+    if unfinished():
+        with stored_links(search_edges(edges)) as send:
+            while unfinished():
+                reached = _reached(spark, stage, depth)
+                if depth and depth % _MERGE_EVERY == 0:
+                    # The next round counts as finished only after this, so a resumed search finds it whole.
+                    reached.write.mode("overwrite").parquet(path := _merged_path(stage, depth))
+                    reached = _read_levels(spark, path)
+                frontier = _read_levels(spark, _round_path(stage, depth)).select(F.col("id").alias("src"), "centroid")
+                best = send(frontier).groupBy(F.col("dst").alias("id")).agg(F.min("centroid").alias("centroid"))
+                depth += 1
+                commit(depth, best.join(reached.select("id"), "id", "left_anti").withColumn("depth", F.lit(depth)))
+
+    return _reached(spark, stage, depth)
 
 
 def partition_state(vertices: DataFrame, reached: DataFrame) -> DataFrame:
@@ -229,6 +251,24 @@ def partition_sizes(
     return cluster_sizes(nearest_seed_search(edges, seeds, max_depth, stage))
 
 
+def links_between_clusters(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """(from_centroid, to_centroid, links): edges by the clusters of their ends, NULL for unreached ones.
+
+    ``reached`` has (id, centroid).  Every edge counts, repeated ones and loops too.
+    They are summed up before each join, and the edges of hubs are spread over tasks."""
+    ensure_checkpointing(edges.sparkSession)
+    counted = edges.groupBy("src", "dst").agg(F.count("*").alias("links")).checkpoint()
+
+    def label(rows: DataFrame, end: str, name: str, spread_by: str) -> DataFrame:
+        sizes = rows.groupBy(F.col(end).alias("id")).agg(F.count("*").alias("size"))
+        clusters = reached.join(sizes, "id").select(F.col("id").alias(end), F.col("centroid").alias(name), "size")
+        return attach_groups(rows, clusters, end, "size", spread_by, rows.count())
+
+    left = label(counted, "src", "from_centroid", "dst").groupBy("from_centroid", "dst").agg(F.sum("links").alias("links")).checkpoint()
+    both = label(left, "dst", "to_centroid", "from_centroid")
+    return both.groupBy("from_centroid", "to_centroid").agg(F.sum("links").alias("links"))
+
+
 def partition_sizes_per_group(edges: DataFrame, seeds: DataFrame, group: str, max_depth: int = 8) -> DataFrame:
     """(group, centroid, size): the nearest-seed partition of each group's own edges.
 
@@ -238,11 +278,12 @@ def partition_sizes_per_group(edges: DataFrame, seeds: DataFrame, group: str, ma
     links = edges.select(group, "src", "dst").distinct().checkpoint()
     layer = links.select(group).distinct().crossJoin(F.broadcast(seeds.select("id"))).withColumn("centroid", F.col("id"))
     layer = reached = layer.checkpoint()  # as many rows as groups times seeds
-    for _ in range(max_depth):
-        offers = links.join(layer.withColumnRenamed("id", "src"), [group, "src"])
-        best = offers.groupBy(group, F.col("dst").alias("id")).agg(F.min("centroid").alias("centroid"))
-        layer = best.join(reached, [group, "id"], "left_anti").checkpoint()
-        if layer.isEmpty():
-            break
-        reached = reached.union(layer)
+    with stored_links(links, (group, "src")) as send:
+        for _ in range(max_depth):
+            offers = send(layer.withColumnRenamed("id", "src"))
+            best = offers.groupBy(group, F.col("dst").alias("id")).agg(F.min("centroid").alias("centroid"))
+            layer = best.join(reached, [group, "id"], "left_anti").checkpoint()
+            if layer.isEmpty():
+                break
+            reached = reached.union(layer)
     return reached.groupBy(group, "centroid").agg(F.count(F.lit(1)).alias("size"))
