@@ -1,8 +1,8 @@
-"""The five whole programs: read input locations, compute, write text output.
+"""Whole programs: read input locations, compute, write the output.
 
 Each job takes its input, optional stage and output locations as arguments.
-Outputs are headerless text, one line per result row, and a job refuses to
-overwrite an existing output.  Inputs are Parquet tables read with their
+Outputs are headerless text, one line per result row, but for the cleaned arcs,
+which are a typed table.  A job refuses to overwrite an existing output.  Inputs are Parquet tables read with their
 declared schemas or, with ``text=True``, comma-separated text files read by the
 strict line readers of :mod:`graphmat.sources.files` (a malformed line fails
 the job and names the file).
@@ -12,6 +12,8 @@ the job and names the file).
 * :func:`graph_partition_job` -- adjacency lines -> nearest-seed cluster sizes
 * :func:`employee_department_join_job` -- employees x departments on dno
 * :func:`mean_per_key_job` -- keyed measures -> mean per key
+* :func:`clean_arcs_job` -- delivered arcs -> one row per arc, by day of creation
+* :func:`partition_cut_job` -- adjacency lines -> links within and between clusters
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphmat.operators.degree import adjacency_edges, degree_distribution, edges_of
+from graphmat.operators.degree import adjacency_edges, degree_distribution, edges_of, utc_day
 from graphmat.operators.matrix import matmul, partial_products, sum_cells
-from graphmat.operators.partition import cluster_sizes, first_k_seeds, nearest_seed_search
+from graphmat.operators.partition import cluster_sizes, first_k_seeds, links_between_clusters, nearest_seed_search
 from graphmat.operators.relational import employee_department_pairs, group_mean
 from graphmat.sources.files import read_adjacency_file, read_edge_file, read_matrix_file, read_records
 from graphmat.sources.sinks import render_lines, save_stage, write_lines, write_records
@@ -33,6 +35,7 @@ EMPLOYEE_LINE = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("dno", T.IntegerType()), T.StructField("address", T.StringType())]
 )
 DEPARTMENT_LINE = T.StructType([T.StructField("name", T.StringType()), T.StructField("dno", T.IntegerType())])
+CLEAN_ARCS = "src bigint, dst bigint, added_at timestamp, loaded_at timestamp, deliveries bigint, day date"
 PAIR_LINE = T.StructType([T.StructField("key", T.IntegerType()), T.StructField("value", T.DoubleType())])
 
 
@@ -141,6 +144,34 @@ def mean_per_key_job(spark: SparkSession, measures_path: str, out_path: str, tex
     write_lines(render_lines(group_mean(measures, "key", "value")), out_path)
 
 
+def clean_arcs_job(spark: SparkSession, arcs_path: str, out_path: str, quarantine_path: str) -> None:
+    """Write one row per arc: its first ``loaded_at`` and its number of ``deliveries``.
+
+    Rows with equal source, target and creation time, or none, are deliveries of one
+    arc.  The table is divided by ``day``, the UTC day of creation; arcs without a
+    creation time have a part of their own.  Rows without a target go to
+    ``quarantine_path`` unchanged.  Cleaning the output again changes no arc."""
+    arcs = _read(spark, arcs_path, "arcs")
+    merged = arcs.filter("dst IS NOT NULL").groupBy("src", "dst", "added_at").agg(
+        F.min("loaded_at").alias("loaded_at"), F.count("*").alias("deliveries")
+    )
+    # Sorting by day gives a busy day several tasks and every day few files.
+    by_day = merged.withColumn("day", utc_day(F.col("added_at"))).repartitionByRange("day", "src", "dst")
+    by_day.write.mode("errorifexists").partitionBy("day").parquet(out_path)
+    arcs.filter("dst IS NULL").write.mode("errorifexists").parquet(quarantine_path)
+
+
+def partition_cut_job(spark: SparkSession, adjacency_path: str, out_path: str, seeds: int = 10, max_depth: int = 8) -> None:
+    """Write ``from<TAB>to<TAB>links`` lines: the links from each cluster to each other and to itself.
+
+    The clusters are those of :func:`graph_partition_job`; vertices that no seed
+    reaches form a group with an empty name."""
+    adjacency = _read(spark, adjacency_path, "adjacency")
+    links = adjacency_edges(adjacency)
+    reached = nearest_seed_search(links, first_k_seeds(adjacency, seeds).select("id"), max_depth)
+    write_records(links_between_clusters(links, reached), out_path)
+
+
 def read_tab_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse tab-separated text lines back into typed columns (empty text is NULL)."""
     parts = F.split(F.col("value"), "\t", -1)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphmat import streaming
-from graphmat.operators import approx, degree, matrix, partition, relational, traversal, triangles
+from graphmat.operators import approx, communities, degree, matrix, partition, relational, traversal, triangles
+from graphmat.operators import strong_components as strong
 from graphmat.plans import jobs
 from graphmat.session import ensure_checkpointing, scratch_path
 from graphmat.sources import sinks, text
@@ -209,6 +210,21 @@ def graph_partition_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_tab_records(spark, out, T.StructType.fromDDL("centroid bigint, size bigint"))
 
 
+def partition_cut_job(spark: SparkSession, base: str) -> DataFrame:
+    """Links within and between the clusters of the partition, its text output parsed back."""
+    out = scratch_path(spark, "partition-cut")
+    jobs.partition_cut_job(spark, table_path(base, "adjacency"), out, SEEDS, MAX_DEPTH)
+    return jobs.read_tab_records(spark, out, T.StructType.fromDDL("from_centroid bigint, to_centroid bigint, links bigint"))
+
+
+def label_propagation_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Communities of the adjacency graph after eight rounds of majority votes."""
+    adj = _adjacency(spark, base)
+    # A vertex with an empty list is still a vertex.
+    lone = adj.select(F.col("id").alias("src"), F.lit(None).cast("bigint").alias("dst"))
+    return communities.label_propagation(degree.adjacency_edges(adj).union(lone), rounds=8)
+
+
 # ------------------------------------------------------------ adjacency shape
 
 
@@ -297,6 +313,23 @@ def clustering_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return triangles.clustering_coefficients(read_table(spark, base, "arcs").select("src", "dst"))
 
 
+def strongly_connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest vertex id of every vertex's strong component."""
+    return strong.strongly_connected_components(read_table(spark, base, "arcs").select("src", "dst"))
+
+
+def core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Core number of every vertex of the arc table."""
+    return communities.core_numbers(read_table(spark, base, "arcs").select("src", "dst"))
+
+
+def clean_arcs_job(spark: SparkSession, base: str) -> DataFrame:
+    """The whole cleaning job: one row per arc with its first delivery, read back from the table by day."""
+    out = scratch_path(spark, "clean-arcs")
+    jobs.clean_arcs_job(spark, table_path(base, "arcs"), out, scratch_path(spark, "arcs-without-target"))
+    return spark.read.schema(jobs.CLEAN_ARCS).parquet(out).drop("day")
+
+
 def single_source_hop_distance(spark: SparkSession, base: str) -> DataFrame:
     """Directed hop distance from the hub vertex 1."""
     return traversal.hop_distance(_arcs_edges(spark, base), source=1)
