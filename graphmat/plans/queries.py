@@ -465,7 +465,7 @@ def streaming_out_degree_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Per-vertex out-degree table upserted batch by batch from the streamed arcs."""
     root, checkpoint = _streamed(spark, "stream-upsert")
     streaming.start_out_degree_upsert(read_stream_table(spark, base, "arcs"), root, checkpoint).awaitTermination()
-    return stream_degrees.degree_changes(spark, root).current()
+    return stream_degrees.degrees_by_id(spark, root).current()
 
 
 def streaming_mean_per_key(spark: SparkSession, base: str) -> DataFrame:

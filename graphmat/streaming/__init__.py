@@ -3,13 +3,15 @@ matrix products and text ingest.
 
 Every job reads a stream, keeps its progress (source offsets and any operator
 state) in a checkpoint folder, and publishes results so that a restart after a
-stop neither loses nor repeats a micro-batch.  Two publishing styles are used:
+stop neither loses nor repeats a micro-batch.  Results are published in one of
+these ways:
 
 * Spark's file sink, which is exactly-once by its own metadata log, where the
   output is a plain append (the employee join);
-* Spark's streaming aggregation state for running per-key values (upserted
-  degrees, running means, hourly windows), whose update-mode output is appended per batch to a
-  change log read as the newest row per key (see :class:`.versioned.ChangeLog`);
+* Spark's streaming aggregation state for running per-key values, whose update-mode
+  output is merged per batch into a table keyed by id (the upserted degrees, see
+  :class:`.versioned.KeyedTable`) or appended to a change log read as the newest row
+  per key (running means, hourly windows, see :class:`.versioned.ChangeLog`);
 * ``foreachBatch`` writing one version per batch id (see :mod:`.versioned`),
   where a batch must merge old and new values (the degree distribution, the
   matrix product).  A replayed batch rewrites the same version

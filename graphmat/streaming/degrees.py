@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from graphmat.operators.degree import edges_of, out_degree
-from graphmat.streaming.versioned import ChangeLog, VersionedTable, each_batch, start
+from graphmat.streaming.versioned import KeyedTable, VersionedTable, each_batch, start
 
 DEGREES = T.StructType([T.StructField("id", T.LongType()), T.StructField("degree", T.LongType())])
 DISTRIBUTION = T.StructType([T.StructField("degree", T.LongType()), T.StructField("n", T.LongType())])
@@ -104,9 +104,9 @@ def start_out_degrees(
     return start(arcs.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
 
 
-def degree_changes(spark, root: str) -> ChangeLog:
+def degrees_by_id(spark, root: str) -> KeyedTable:
     """The out-degree table kept below ``root`` by :func:`start_out_degree_upsert`."""
-    return ChangeLog(spark, f"{root.rstrip('/')}/degree-changes", DEGREES, ["id"])
+    return KeyedTable(spark, f"{root.rstrip('/')}/degrees-by-id", DEGREES, ["id"])
 
 
 def start_out_degree_upsert(
@@ -116,11 +116,10 @@ def start_out_degree_upsert(
 
     The running degree of each vertex is Spark's streaming aggregation state
     (partial counts per task, then the keyed state store), emitted in update
-    mode: each batch carries the new degree of the sources it touched, and only
-    those rows are appended.  The table, :func:`degree_changes`, is the newest
-    row per id, so after a batch every touched source has been raised or
-    inserted and every other row stays."""
+    mode: each batch carries the new degree of the sources it touched.  They are
+    merged into the table, :func:`degrees_by_id`, which holds one row per id after
+    every batch; only the buckets with touched sources are rewritten."""
     totals = out_degree(edges_of(arcs))
-    table = degree_changes(arcs.sparkSession, root)
-    writer = totals.writeStream.outputMode("update").foreachBatch(each_batch(table.write))
+    table = degrees_by_id(arcs.sparkSession, root)
+    writer = totals.writeStream.outputMode("update").foreachBatch(each_batch(table.merge))
     return start(writer, checkpoint, trigger)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +137,66 @@ class ChangeLog(BatchLog):
         return newest.select(*self.keys, *[F.col("_v")[n].alias(n) for n in values])
 
 
+class KeyedTable:
+    """A table with one row per key, into which each batch merges its rows.
+
+    Rows lie in ``buckets`` by the hash of their key.  A batch rewrites only the
+    buckets that it touches, below ``version=<batch id>``, and then records them in
+    ``_commits``.  The table is the newest recorded version of each bucket, so a batch
+    that is replayed starts from the same rows and replaces its own.
+
+    One task rewrites a bucket: choose as many as the table needs for each to fit
+    one, and keep the number for as long as the table lives."""
+
+    _COMMIT = "bucket int, version bigint"
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _newest(self, below: int | None = None) -> dict[int, int]:
+        """Bucket -> its newest recorded version, at most one entry per bucket."""
+        if below is not None and below <= 0:
+            return {}  # batch ids start at 0
+        try:
+            commits = self.spark.read.schema(self._COMMIT).parquet(f"{self.root}/_commits")
+        except AnalysisException as err:  # no batch has been merged yet
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        if below is not None:
+            commits = commits.filter(F.col("version") < below)
+        return {r["bucket"]: r["version"] for r in commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+    def _read(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        """The stored rows: one per key."""
+        return self._read(self._newest())
+
+    def merge(self, df: DataFrame, batch_id: int) -> None:
+        """Replace the rows of the keys in ``df``, which has one row per key, and add the new ones."""
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        touched = {r["bucket"] for r in rows.select(bucket.alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        old = self._read({b: version for b, version in self._newest(below=batch_id).items() if b in touched})
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys]
+        merged = old.alias("old").join(rows.alias("new"), same, "left_anti").unionByName(rows).withColumn("bucket", bucket)
+        path = f"{self.root}/version={batch_id}"
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        done = self.spark.range(1).select(F.explode(F.array(*map(F.lit, sorted(touched)))).alias("bucket"), F.lit(batch_id).cast("long").alias("version"))
+        done.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+
 def read_stream_table(
     spark: SparkSession, base: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -33,6 +33,7 @@ from graphmat.streaming import hourly as shour
 from graphmat.streaming import ingest as singest
 from graphmat.streaming import joins as sjoins
 from graphmat.streaming import means as smeans
+from graphmat.streaming.versioned import KeyedTable
 from tests.compare import assert_same_rows
 
 
@@ -219,16 +220,30 @@ def test_out_degree_upsert_across_batches_restart_and_replay(spark, tmp_path):
     base, root, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     add_files(spark, base, "arcs", ARC_CHUNKS[:2])
     run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
-    first = {r["id"]: r["degree"] for r in sdeg.degree_changes(spark, root).current().collect()}
+    first = {r["id"]: r["degree"] for r in sdeg.degrees_by_id(spark, root).current().collect()}
     assert first == dict(brute_degrees([r for c in ARC_CHUNKS[:2] for r in c]))
     add_files(spark, base, "arcs", ARC_CHUNKS[2:])
     run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
     replay_last_batch(ck)
     run(start_out_degree_upsert(read_stream_table(spark, base, "arcs", 1), root, ck))
-    got = [tuple(r) for r in sdeg.degree_changes(spark, root).current().collect()]
+    got = [tuple(r) for r in sdeg.degrees_by_id(spark, root).current().collect()]
     assert_same_rows(got, brute_degrees([r for c in ARC_CHUNKS for r in c]).items())
 
 
+def test_keyed_table_replaces_touched_rows_and_replays(spark, tmp_out):
+    table = KeyedTable(spark, tmp_out, sdeg.DEGREES, ["id"], buckets=3)
+
+    def merge(rows, batch_id):
+        table.merge(spark.createDataFrame(rows, sdeg.DEGREES), batch_id)
+        return sorted(map(tuple, table.current().collect()), key=str)
+
+    assert table.current().collect() == []
+    assert merge([(i, 1) for i in range(9)] + [(None, 5)], 0) == sorted([(i, 1) for i in range(9)] + [(None, 5)], key=str)
+    for _ in range(2):  # the second time is a replay
+        assert merge([(4, 7), (20, 2), (None, 6)], 1) == sorted([(i, 7 if i == 4 else 1) for i in range(9)] + [(20, 2), (None, 6)], key=str)
+    assert merge([], 2) == merge([(4, 7)], 3)
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     edges=st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=30),
