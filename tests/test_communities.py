@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pytest
 
+from graphmat.operators import communities
 from graphmat.operators.communities import core_numbers, label_propagation
+from graphmat.operators.links import stored_links
 from graphmat.operators.strong_components import strongly_connected_components
 
 
@@ -82,6 +85,23 @@ def test_core_numbers(spark):
     assert dict(map(tuple, core_numbers(frame(spark, edges)).collect())) == expected
 
 
+def test_only_fallen_bounds_are_sent_again(spark, monkeypatch):
+    sent = []
+
+    @contextmanager
+    def watched(links):
+        with stored_links(links) as send:
+            yield lambda senders: sent.append(senders.count()) or send(senders)
+
+    monkeypatch.setattr(communities, "stored_links", watched)
+    # The ends of a path fall one by one; the ring beside it never changes.
+    path = [(i, i + 1) for i in range(10)]
+    ring = [(100 + i, 100 + (i + 1) % 50) for i in range(50)]
+    found = dict(map(tuple, core_numbers(frame(spark, path + ring)).collect()))
+    assert found == {i: 1 for i in range(11)} | {100 + i: 2 for i in range(50)}
+    assert sent[0] == 61 and sum(sent[1:]) == 9
+
+
 @pytest.mark.parametrize("rounds", [1, 4])
 def test_label_propagation(spark, rounds):
     edges = made_graph(50, 90) + [(70, 71), (80, None), (81, 81)]
