@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphmat.operators.skew import attach_groups
 from graphmat.session import compact_checkpoint
 
 
@@ -27,10 +28,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _star(links: DataFrame, n_links: int) -> DataFrame:
     """One large-star and one small-star step over ``n_links`` links (a, b) with a > b."""
-    sent = F.broadcast if n_links <= _ONE_TASK else lambda minima: minima
-    least = _both_ways(links).groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
+    few = n_links <= _ONE_TASK
+    sent = F.broadcast if few else lambda minima: minima
+    least = _both_ways(links).groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"), F.count("*").alias("n"))
     # Large star: every larger neighbour of v moves to the smallest of v and its neighbours.
-    large = links.join(sent(least), F.col("b") == F.col("v")).select("a", F.least("b", "m").alias("b"))
+    # In the end nearly all links have the same b, which must not gather them in one task.
+    met = links.join(sent(least), F.col("b") == F.col("v")) if few else attach_groups(links, least.withColumnRenamed("v", "b"), "b", "n", "a", 2 * n_links)
+    large = met.select("a", F.least("b", "m").alias("b"))
     least = large.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
     # Small star: v and its smaller neighbours move to the smallest of them.
     small = large.join(sent(least), F.col("a") == F.col("v")).select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))

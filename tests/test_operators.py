@@ -184,6 +184,26 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert len(rounds) < 20
 
 
+def test_links_to_one_vertex_are_not_gathered_in_one_task(spark, monkeypatch):
+    from graphmat.operators import components
+
+    monkeypatch.setattr(components, "_ONE_TASK", 100)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        star = spark.range(1, 3001).selectExpr("id AS a", "id % 1 AS b")
+        plan = components._star(star, 3000)._jdf.queryExecution().executedPlan().toString()
+        got = dict(map(tuple, components.star_components(star.toDF("src", "dst")).collect()))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # The minimum of the vertex with nearly all links goes to the links.
+    assert "BroadcastHashJoin [b" in plan
+    assert got == {i: 0 for i in range(3001)}
+
+
 def test_one_round_operators_agree_with_search(spark):
     adj = ring_adjacency(spark)
     edges = degree.adjacency_edges(adj)
