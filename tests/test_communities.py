@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from graphmat.operators import communities
+from graphmat.operators import communities, strong_components
 from graphmat.operators.communities import core_numbers, label_propagation
 from graphmat.operators.links import stored_links
 from graphmat.operators.strong_components import strongly_connected_components
@@ -64,6 +64,17 @@ def test_strong_components(spark):
     assert dict(map(tuple, strongly_connected_components(frame(spark, edges)).collect())) == plain_components(edges)
 
 
+def test_dense_core_shrinks_to_its_strongest_vertex(spark, monkeypatch):
+    coloured = []
+    monkeypatch.setattr(strong_components, "_coloured", lambda links, colour=strong_components._coloured: coloured.append(links.count()) or colour(links))
+    # Vertex 0 links to all others, which form a thicket; the rings beside it stay for the later steps.
+    thicket = [(0, i) for i in range(1, 200)] + [(i, i * k % 200) for i in range(1, 200) for k in (3, 7, 9)] + [(i, 0) for i in range(1, 200)]
+    rings = [(300 + i, 300 + (i + k) % 20) for i in range(20) for k in (1, 2)]
+    edges = thicket + rings + [(5, 300), (310, 400)]
+    assert dict(map(tuple, strongly_connected_components(frame(spark, edges)).collect())) == plain_components(edges)
+    assert coloured == [40]
+
+
 def test_long_chain_and_long_ring(spark):
     chain = spark.range(5000).selectExpr("id AS src", "id + 1 AS dst")
     ring = spark.range(5000).selectExpr("10000 + id AS src", "10000 + (id + 1) % 5000 AS dst")
