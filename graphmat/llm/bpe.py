@@ -16,11 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graphmat.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from graphmat.llm.pieces import SPLIT_PATTERN, PieceEncoder, splitter
 
 #: Children of a tree node; bits that hold a position; a number above every pair's.
 _FAN, _SHIFT = 32, 36
@@ -177,7 +176,7 @@ def _encoder(rank_file: bytes, pattern: str) -> PieceEncoder:
             for word in words
         ]
 
-    return PieceEncoder(regex.compile(pattern).findall, encode)
+    return PieceEncoder(splitter(pattern), encode)
 
 
 @lru_cache(maxsize=2)
@@ -194,9 +193,12 @@ def encode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Colu
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        packed = list(_encoder(rank_file, pattern).encode_texts([t or "" for t in texts.to_pylist()]))
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        # A batch may hold long texts, so neither they nor their ids are held twice.
+        ids, offsets = bytearray(), [0]
+        for packed in _encoder(rank_file, pattern).encode_texts(t.as_py() or "" for t in texts):
+            ids += packed
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
     return token_ids(text)
 
@@ -211,15 +213,17 @@ def decode(ids: Column, rank_file: bytes) -> Column:
         data, starts, lengths = _tokens(rank_file)
         counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         flat = lists.flatten().to_numpy(zero_copy_only=False)
-        if len(flat) and not (0 <= flat.min() and flat.max() < len(lengths) and lengths[flat].all()):
-            raise ValueError("a token id that is not in the vocabulary")
-        out, first = [], 0
+        out, offsets, first = bytearray(), [0], 0
         for count in counts.tolist():
             ids = flat[first : first + count]
+            if count and not (0 <= ids.min() and ids.max() < len(lengths) and lengths[ids].all()):
+                raise ValueError("a token id that is not in the vocabulary")
             n = lengths[ids]
             # Byte k of the text is as far into the vocabulary's row as into its own token.
-            out.append(data[np.arange(n.sum()) + np.repeat(starts[ids] - (np.cumsum(n) - n), n)].tobytes())
+            out += data[np.arange(n.sum()) + np.repeat(starts[ids] - (np.cumsum(n) - n), n)].tobytes()
+            offsets.append(len(out))
             first += count
-        return pa.array(out, pa.binary())
+        return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(out)])
 
-    return text_bytes(ids)
+    # Given the result of ``encode`` itself, Spark would run that inside this function, and again for the ids.
+    return text_bytes(F.coalesce(ids, F.array().cast("array<int>")))

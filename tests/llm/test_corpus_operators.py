@@ -12,12 +12,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from graphmat.llm import bpe, chat, fuzzy_hash, importance, mixture, near_duplicates, quality_rules, secret_scan, token_files, token_lengths
-from graphmat.llm.queries import tokenizer_file
+from graphmat.llm import bpe, chat, fuzzy_hash, importance, mixture, near_duplicates, pieces, quality_rules, secret_scan, token_files, token_lengths
+from graphmat.llm.queries import encoded_documents, tokenizer_file
 
 DOCS = "doc_id long, text string, source string, ids string, key long"
 ODD_TEXTS = [
@@ -53,6 +54,36 @@ def test_token_ids_equal_the_tokenizer_library_and_decode_back(odd_docs):
         assert bytes(row["back"]).decode() == (row["text"] or "")
 
 
+def test_texts_are_encoded_once_for_their_ids_and_bytes(spark, odd_docs, tmp_path):
+    odd_docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = encoded_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("token_ids(") == 1
+
+
+def test_parts_equal_the_split_pattern_for_every_character():
+    rng = random.Random(4)
+    plane = [chr(i) for i in range(0x10000) if not 0xD800 <= i < 0xE000]
+    # Each character stands between others of all kinds, in a text with and in one without characters above U+FFFF.
+    text = "".join(c + rng.choice((" ", "  ", "a", "7", "'s", "'ll ", "\n", "-", "é", "")) + c for c in plane)
+    split, pattern = pieces.splitter(pieces.SPLIT_PATTERN), regex.compile(pieces.SPLIT_PATTERN)
+    for t in (text, text + "🙂𝒳𝟗", "", "it's"):
+        assert split(t) == pattern.findall(t)
+
+
+def test_parts_keep_their_ids_when_the_memory_is_full():
+    asked = []
+
+    def encode(parts):
+        asked.extend(parts)
+        return [np.array([ord(c) for c in part], "<i4").tobytes() for part in parts]
+
+    # Every text fills the memory, so the parts of the text before are the only ones known.
+    encoder = pieces.PieceEncoder(str.split, encode, most_bytes=2)
+    for text in ("a bc a", "bc d", "", "bc a"):
+        assert list(encoder.encode_texts([text, ""])) == [np.array([ord(c) for c in text if c != " "], "<i4").tobytes(), b""]
+    assert asked == ["a", "bc", "d", "a"]
+
+
 def test_merges_follow_rank_then_position():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
     numbers = bpe.pair_numbers(ranks)
