@@ -24,12 +24,11 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphmat.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from graphmat.llm.pieces import SPLIT_PATTERN, PieceEncoder, splitter
 
 _END = b"BITS"
 _BLOCK_IDS = 1 << 16
@@ -141,7 +140,7 @@ def library_encoder(tokenizer: str) -> tuple[PieceEncoder, int]:
         packed, stops = np.array(list(chain.from_iterable(ids)), "<u4").tobytes(), [0, *accumulate(4 * len(i) for i in ids)]
         return [packed[start:stop] for start, stop in pairwise(stops)]
 
-    return PieceEncoder(regex.compile(SPLIT_PATTERN).findall, encode), (model.get_vocab_size() - 1).bit_length()
+    return PieceEncoder(splitter(SPLIT_PATTERN), encode), (model.get_vocab_size() - 1).bit_length()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
